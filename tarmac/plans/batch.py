@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import cleaning, reports
-from tarmac.sources import tables
+from tarmac.operators import cleaning, records, reports
+from tarmac.sources import delivery_files, tables
 
 
 def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +130,31 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_day_origin_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.same_day_origin_pair_count(_flights(spark, data_dir))
+
+
+# ---------------------------------------------------------------- records
+def dedupe_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest delivered version of each flight."""
+    return records.latest_flight_records(_flights(spark, data_dir))
+
+
+def apply_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest flight records with later corrections of delay, cancellation and diversion merged in."""
+    latest = records.latest_flight_records(_flights(spark, data_dir))
+    return records.apply_corrections(latest, tables.read_table(spark, data_dir, "flight_corrections"))
+
+
+def unknown_airport_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight rows whose origin or destination is missing from the airport list."""
+    return records.unknown_airport_flights(_flights(spark, data_dir), tables.read_airports(spark, data_dir))
+
+
+# ---------------------------------------------------------------- delivery files
+def ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed flight rows from the raw CSV delivery lines, bound by header name."""
+    return delivery_files.ingest_flight_files(tables.read_table(spark, data_dir, "flight_lines"))
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery lines that cannot become flight rows, with the reason."""
+    return delivery_files.quarantine_bad_lines(tables.read_table(spark, data_dir, "flight_lines"))
