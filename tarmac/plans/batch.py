@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import cleaning, records, reports
+from tarmac.operators import cleaning, evaluation, records, reports
 from tarmac.sources import delivery_files, tables
 
 
@@ -158,3 +158,59 @@ def ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery lines that cannot become flight rows, with the reason."""
     return delivery_files.quarantine_bad_lines(tables.read_table(spark, data_dir, "flight_lines"))
+
+
+# ---------------------------------------------------------------- evaluation of stored scores
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_table(spark, data_dir, "model_scores")
+
+
+def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of each model's stored scores per split."""
+    return evaluation.roc_auc_exact(evaluation.scored_rows(_scores(spark, data_dir)))
+
+
+def auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC from at most about 1,000 score bins per model and split (the tuning metric)."""
+    return evaluation.auc_binned(evaluation.scored_rows(_scores(spark, data_dir)))
+
+
+def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy over scored rows and over all rows per model and split."""
+    return evaluation.accuracy_report(evaluation.distinct_scores(_scores(spark, data_dir)))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted class counts per model and split."""
+    return evaluation.confusion_matrix(evaluation.distinct_scores(_scores(spark, data_dir)))
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC curve per model and split."""
+    return evaluation.roc_curve(evaluation.scored_rows(_scores(spark, data_dir)))
+
+
+def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact precision-recall curve per model and split."""
+    return evaluation.pr_curve(evaluation.scored_rows(_scores(spark, data_dir)))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of each probabilistic model at thresholds 0.10 to 0.90."""
+    return evaluation.threshold_sweep(evaluation.probability_rows(_scores(spark, data_dir)))
+
+
+def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest-accuracy threshold per probabilistic model and split."""
+    sweep = evaluation.threshold_sweep(evaluation.probability_rows(_scores(spark, data_dir)))
+    return evaluation.best_threshold(sweep)
+
+
+def apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions relabelled at threshold 0.55: confusion counts and accuracy."""
+    return evaluation.apply_threshold(evaluation.probability_rows(_scores(spark, data_dir)), 0.55)
+
+
+def model_evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ranked evaluation row per model run and split."""
+    return evaluation.model_evaluation_summary(_scores(spark, data_dir))

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import rows_of
-from tarmac.operators import cleaning, records, reports
+from tarmac.operators import cleaning, evaluation, records, reports
 from tarmac.plans import batch
 
 CASES = {
@@ -39,6 +39,15 @@ CASES = {
     "dedupe_flight_records": (batch.dedupe_flight_records, records.LATEST_FLIGHT_RECORDS_SQL),
     "apply_flight_corrections": (batch.apply_flight_corrections, records.APPLY_FLIGHT_CORRECTIONS_SQL),
     "unknown_airport_flights": (batch.unknown_airport_flights, records.UNKNOWN_AIRPORT_FLIGHTS_SQL),
+    "roc_auc_exact": (batch.roc_auc_exact, evaluation.ROC_AUC_EXACT_SQL),
+    "accuracy_report": (batch.accuracy_report, evaluation.ACCURACY_REPORT_SQL),
+    "confusion_matrix": (batch.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
+    "roc_curve": (batch.roc_curve, evaluation.ROC_CURVE_SQL),
+    "pr_curve": (batch.pr_curve, evaluation.PR_CURVE_SQL),
+    "threshold_sweep": (batch.threshold_sweep, evaluation.THRESHOLD_SWEEP_SQL),
+    "best_threshold": (batch.best_threshold, evaluation.BEST_THRESHOLD_SQL),
+    "apply_threshold": (batch.apply_threshold, evaluation.APPLY_THRESHOLD_SQL),
+    "model_evaluation_summary": (batch.model_evaluation_summary, evaluation.MODEL_EVALUATION_SUMMARY_SQL),
 }
 
 
