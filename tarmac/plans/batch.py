@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import cleaning, evaluation, records, reports
+from tarmac.operators import cleaning, evaluation, records, reports, sampling
 from tarmac.sources import delivery_files, tables
 
 
@@ -214,3 +214,34 @@ def apply_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ranked evaluation row per model run and split."""
     return evaluation.model_evaluation_summary(_scores(spark, data_dir))
+
+
+# ---------------------------------------------------------------- sampling and splitting
+def sample_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible 10% sample of strict clean flights (seed 42), by flight."""
+    return sampling.sample(_strict(spark, data_dir), 0.1, 42)
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict clean flights labelled 'train' or 'test', 80/20 by flight (seed 42)."""
+    return sampling.train_test_split(_strict(spark, data_dir))
+
+
+def downsample_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About one on-time flight per delayed flight."""
+    return sampling.downsample(_strict(spark, data_dir))
+
+
+def downsample_integer_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time flights sampled at one over the truncated class ratio."""
+    return sampling.downsample(_strict(spark, data_dir), integer_ratio=True)
+
+
+def downsample_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most 100,000 delayed flights and twice as many on-time flights."""
+    return sampling.downsample(_strict(spark, data_dir), cap=100_000, ratio=2.0)
+
+
+def balanced_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split first, then rebalance the train side only."""
+    return sampling.balanced_split(_strict(spark, data_dir))

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import rows_of
-from tarmac.operators import cleaning, evaluation, records, reports
+from tarmac.operators import cleaning, evaluation, records, reports, sampling
 from tarmac.plans import batch
 
 CASES = {
@@ -48,6 +48,8 @@ CASES = {
     "best_threshold": (batch.best_threshold, evaluation.BEST_THRESHOLD_SQL),
     "apply_threshold": (batch.apply_threshold, evaluation.APPLY_THRESHOLD_SQL),
     "model_evaluation_summary": (batch.model_evaluation_summary, evaluation.MODEL_EVALUATION_SUMMARY_SQL),
+    "sample_flights": (batch.sample_flights, sampling.SAMPLE_FLIGHTS_SQL),
+    "train_test_split": (batch.train_test_split, sampling.TRAIN_TEST_SPLIT_SQL),
 }
 
 
