@@ -7,8 +7,8 @@ import os
 import pytest
 
 from conftest import rows_of
-from tarmac.operators import cleaning, evaluation, records, reports, sampling
-from tarmac.plans import batch
+from tarmac.operators import cleaning, evaluation, features, records, reports, sampling
+from tarmac.plans import batch, modeling
 
 CASES = {
     "clean_flights_strict": (batch.clean_flights_strict, cleaning.CLEAN_FLIGHTS_STRICT_SQL),
@@ -50,6 +50,11 @@ CASES = {
     "model_evaluation_summary": (batch.model_evaluation_summary, evaluation.MODEL_EVALUATION_SUMMARY_SQL),
     "sample_flights": (batch.sample_flights, sampling.SAMPLE_FLIGHTS_SQL),
     "train_test_split": (batch.train_test_split, sampling.TRAIN_TEST_SPLIT_SQL),
+    "index_categories": (modeling.index_categories, features.INDEX_CATEGORIES_SQL),
+    "one_hot_encode": (modeling.one_hot_encode, features.ONE_HOT_ENCODE_SQL),
+    "encode_categories": (modeling.encode_categories, features.ENCODE_CATEGORIES_SQL),
+    "time_bins": (modeling.time_bins, features.TIME_BINS_SQL),
+    "min_max_scale_features": (modeling.min_max_scale_features, features.MIN_MAX_SCALE_FEATURES_SQL),
 }
 
 
