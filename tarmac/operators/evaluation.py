@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import join_small
+from tarmac.sources.workspace import checkpoint_root
 
 LABEL = "Is_Delayed"
 SCORE = "score"
@@ -75,6 +76,7 @@ def cumulative_by_score(counts: DataFrame, groups, score: str = SCORE, partition
     ranges of the same group.
     """
     groups = list(groups)
+    checkpoint_root(counts.sparkSession)
     n = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The range id is stamped once and the lineage cut with a reliable
     # checkpoint, so the running sums and the range totals below read the

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators import evaluation
+from tarmac.sources.workspace import checkpoint_root
 
 LABEL = "Is_Delayed"
 KEY = "FLIGHT_ID"
@@ -97,6 +98,7 @@ def compare_models(train: DataFrame, test: DataFrame, stages, models: dict) -> D
     rows are checkpointed once and both metrics read from them.
     """
     spark = train.sparkSession
+    checkpoint_root(spark)
     rows = []
     for name, est in models.items():
         started = time.perf_counter()

@@ -23,6 +23,13 @@ from tarmac.operators.joins import fits_broadcast
 CORRECTED_FIELDS = ("ARR_DELAY", "CANCELLED", "DIVERTED")
 
 
+def latest_by(df: DataFrame, keys, version: str) -> DataFrame:
+    """One row per key: the row with the greatest ``version`` (a ranked window limited to 1)."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    w = Window.partitionBy(*keys).orderBy(F.col(version).desc())
+    return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+
+
 def latest_flight_records(flights: DataFrame, key: str = "FLIGHT_ID",
                           version: str = "LOADED_AT") -> DataFrame:
     """Latest delivered version of each flight; repeated and superseded rows removed.
@@ -30,8 +37,7 @@ def latest_flight_records(flights: DataFrame, key: str = "FLIGHT_ID",
     Rows equal in key and version are identical copies, so keeping any one
     of them is exact.
     """
-    w = Window.partitionBy(key).orderBy(F.col(version).desc())
-    return flights.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+    return latest_by(flights, [key], version)
 
 
 def distinct_corrections(corrections: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning, evaluation, features, models, reports, sampling, tuning
 from tarmac.sources import tables
+from tarmac.sources.workspace import checkpoint_root
 
 ROUTE_CATS = ("AIRLINE", "ORIGIN", "DEST", "Route")
 
@@ -156,6 +157,7 @@ def holdout_tune_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tune_refit_row(spark, train: DataFrame, test: DataFrame) -> DataFrame:
+    checkpoint_root(spark)
     est = models.gbt(20, 5)
     grid = tuning.param_grid(est, maxDepth=[5, 8], maxIter=[20])
     model, chosen = tuning.tune_then_refit(_calendar_stages(), est, grid, train)
@@ -222,6 +224,7 @@ def _estimator(name: str, args: dict, bins: int | None):
 def run_experiment(raw: DataFrame, spec: Spec) -> ExperimentResult:
     """Run one experiment configuration over raw flights."""
     spark = raw.sparkSession
+    checkpoint_root(spark)
     clean = cleaning.clean(raw, spec.profile)
     if spec.sample_fraction is not None:
         clean = sampling.sample(clean, spec.sample_fraction)

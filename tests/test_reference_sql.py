@@ -8,7 +8,8 @@ import pytest
 
 from conftest import rows_of
 from tarmac.operators import cleaning, evaluation, features, records, reports, sampling
-from tarmac.plans import batch, modeling
+from tarmac.plans import batch, modeling, streams
+from tarmac.streaming import flight_streams
 
 CASES = {
     "clean_flights_strict": (batch.clean_flights_strict, cleaning.CLEAN_FLIGHTS_STRICT_SQL),
@@ -55,6 +56,9 @@ CASES = {
     "encode_categories": (modeling.encode_categories, features.ENCODE_CATEGORIES_SQL),
     "time_bins": (modeling.time_bins, features.TIME_BINS_SQL),
     "min_max_scale_features": (modeling.min_max_scale_features, features.MIN_MAX_SCALE_FEATURES_SQL),
+    "incremental_flight_load": (streams.incremental_flight_load, flight_streams.LATEST_FLIGHTS_SQL),
+    "stream_delay_rate_by_airline": (streams.stream_delay_rate_by_airline, flight_streams.AIRLINE_DELAY_SQL),
+    "stream_daily_origin_delay": (streams.stream_daily_origin_delay, flight_streams.DAILY_ORIGIN_DELAY_SQL),
 }
 
 
