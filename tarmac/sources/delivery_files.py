@@ -94,15 +94,36 @@ def _typed(value: Column, dtype: str) -> Column:
     return value.try_cast(dtype)
 
 
-def _headers_for(lines: DataFrame, max_broadcast_files: int, salt_buckets: int):
-    """Header row per file, and how to join it to the lines (broadcast or salted)."""
-    headers = lines.filter(F.col("LINE_NO") == 0).select(
-        "FILE_NAME", F.col("LINE").alias("_header")
+def _header_table(lines: DataFrame) -> DataFrame:
+    """One row per file: its header line, field count and the 1-based position of each output field.
+
+    The header is split once per file here, so each body line only has to
+    split itself and pick fields by position.
+    """
+    names = split_csv_line(F.col("LINE"))
+    return lines.filter(F.col("LINE_NO") == 0).select(
+        "FILE_NAME",
+        F.col("LINE").alias("_header"),
+        F.size(names).alias("_ncols"),
+        *[F.array_position(names, F.lit(n)).cast("int").alias(f"_pos_{n}") for n, _ in DELIVERY_FIELDS],
     )
+
+
+def _with_headers(lines: DataFrame, max_broadcast_files: int, salt_buckets: int) -> DataFrame:
+    """Body lines joined to their file's header row.
+
+    The header table is broadcast when a bounded count proves it small;
+    otherwise it is replicated over ``salt_buckets`` salts and joined on
+    (file, salt), so a file holding most of the lines still spreads over many
+    tasks.
+    """
+    headers = _header_table(lines)
+    body = lines.filter(F.col("LINE_NO") != 0)
     if fits_broadcast(headers, max_broadcast_files):
-        return F.broadcast(headers), ["FILE_NAME"], None
+        return body.join(F.broadcast(headers), on="FILE_NAME", how="inner")
     salted = headers.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted, ["FILE_NAME", "_salt"], F.pmod(F.xxhash64("LINE_NO"), F.lit(salt_buckets))
+    body = body.withColumn("_salt", F.pmod(F.xxhash64("LINE_NO"), F.lit(salt_buckets)).cast("int"))
+    return body.join(salted, on=["FILE_NAME", "_salt"], how="inner").drop("_salt")
 
 
 def parse_delivery_lines(lines: DataFrame, max_broadcast_files: int = 200_000,
@@ -112,18 +133,17 @@ def parse_delivery_lines(lines: DataFrame, max_broadcast_files: int = 200_000,
     Returns FILE_NAME, LINE_NO, LINE, the typed delivery fields and
     ``reason`` (null for a valid line).
     """
-    headers, keys, salt = _headers_for(lines, max_broadcast_files, salt_buckets)
-    body = lines.filter(F.col("LINE_NO") != 0)
-    if salt is not None:
-        body = body.withColumn("_salt", salt)
-    joined = body.join(headers, on=keys, how="inner")
+    joined = _with_headers(lines, max_broadcast_files, salt_buckets)
     kept = joined.filter(~F.col("LINE").rlike(r"^\s*$") & (F.col("LINE") != F.col("_header")))
-    names = split_csv_line(F.col("_header"))
-    fields = split_csv_line(F.col("LINE"))
-    with_arrays = kept.select("FILE_NAME", "LINE_NO", "LINE", names.alias("_names"), fields.alias("_fields"))
+    # The split array is produced by a one-row generator: the optimizer does
+    # not inline a generator's output into the expressions above it, so each
+    # line is split once rather than once per field that reads the array.
+    with_fields = kept.select(
+        "*", F.inline(F.array(F.struct(split_csv_line(F.col("LINE")).alias("_fields"))))
+    )
 
     def raw(name: str) -> Column:
-        pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
+        pos = F.col(f"_pos_{name}")
         return F.nullif(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)), F.lit(""))
 
     text = {n: raw(n) for n, _ in DELIVERY_FIELDS}
@@ -134,11 +154,11 @@ def parse_delivery_lines(lines: DataFrame, max_broadcast_files: int = 200_000,
         if t in ("int", "double"):
             numbers_ok = numbers_ok & (text[n].isNull() | typed[n].isNotNull())
     reason = (
-        F.when(F.size("_fields") != F.size("_names"), F.lit("field_count"))
+        F.when(F.size("_fields") != F.col("_ncols"), F.lit("field_count"))
         .when(~F.coalesce(date_ok, F.lit(False)), F.lit("bad_date"))
         .when(~numbers_ok, F.lit("bad_number"))
     )
-    return with_arrays.select(
+    return with_fields.select(
         "FILE_NAME", "LINE_NO", "LINE",
         *[typed[n].alias(n) for n, _ in DELIVERY_FIELDS],
         reason.alias("reason"),
