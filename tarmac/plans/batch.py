@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import cleaning, evaluation, records, reports, sampling
+from tarmac.operators import cleaning, evaluation, operations, records, reports, sampling
 from tarmac.sources import delivery_files, tables
 
 
@@ -245,3 +245,28 @@ def downsample_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split first, then rebalance the train side only."""
     return sampling.balanced_split(_strict(spark, data_dir))
+
+
+# ---------------------------------------------------------------- operational reports
+def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.latest_flight_records(_flights(spark, data_dir))
+
+
+def delay_cause_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay minutes by cause per carrier and month, over flights 15+ minutes late."""
+    return operations.delay_cause_minutes(_latest(spark, data_dir))
+
+
+def cancellation_rate_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation rate and cancellations by code per carrier and month."""
+    return operations.cancellation_rate_by_code(_latest(spark, data_dir))
+
+
+def taxi_out_by_origin_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi-out congestion: mean and approximate 90th percentile per origin and hour."""
+    return operations.taxi_out_by_origin_hour(_latest(spark, data_dir))
+
+
+def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records delivered after the usual window, per carrier and delivery month."""
+    return operations.late_delivery_report(_latest(spark, data_dir))

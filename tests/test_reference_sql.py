@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import rows_of
-from tarmac.operators import cleaning, evaluation, features, records, reports, sampling
+from tarmac.operators import cleaning, evaluation, features, operations, records, reports, sampling
 from tarmac.plans import batch, modeling, streams
 from tarmac.streaming import flight_streams
 
@@ -57,6 +57,9 @@ CASES = {
     "time_bins": (modeling.time_bins, features.TIME_BINS_SQL),
     "min_max_scale_features": (modeling.min_max_scale_features, features.MIN_MAX_SCALE_FEATURES_SQL),
     "incremental_flight_load": (streams.incremental_flight_load, flight_streams.LATEST_FLIGHTS_SQL),
+    "delay_cause_minutes": (batch.delay_cause_minutes, operations.DELAY_CAUSE_MINUTES_SQL),
+    "cancellation_rate_by_code": (batch.cancellation_rate_by_code, operations.CANCELLATION_RATE_BY_CODE_SQL),
+    "late_delivery_report": (batch.late_delivery_report, operations.LATE_DELIVERY_REPORT_SQL),
     "stream_delay_rate_by_airline": (streams.stream_delay_rate_by_airline, flight_streams.AIRLINE_DELAY_SQL),
     "stream_daily_origin_delay": (streams.stream_daily_origin_delay, flight_streams.DAILY_ORIGIN_DELAY_SQL),
 }
