@@ -40,8 +40,13 @@ def col(c: str | Column) -> Column:
 
 
 def operated(cancelled: str | Column = "CANCELLED", diverted: str | Column = "DIVERTED") -> Column:
-    """Flight actually flew to its destination; a null flag fails."""
-    return F.coalesce((col(cancelled) == 0) & (col(diverted) == 0), F.lit(False))
+    """Flight actually flew to its destination.
+
+    A null flag makes the predicate null, which filters and conditional
+    counts treat as false; keeping it a plain conjunction lets Spark push
+    both comparisons into the Parquet scan.
+    """
+    return (col(cancelled) == 0) & (col(diverted) == 0)
 
 
 def valid_hhmm(c: str | Column, check_minutes: bool = True) -> Column:

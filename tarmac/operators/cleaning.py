@@ -135,12 +135,13 @@ def output_columns(profile: Profile) -> list[Column]:
 def keep_predicate(profile: str | Profile) -> Column:
     """True for a raw row the profile keeps: rules pass and no output is null or NaN.
 
-    A null anywhere in a rule makes the whole predicate null, which a filter
-    treats as false; ``coalesce`` makes that explicit for counting.
+    A null anywhere in a rule makes the predicate null, which filters and
+    ``count_if`` treat as false. It stays a plain conjunction of comparisons
+    so that Spark pushes the simple ones into the Parquet scan.
     """
     p = PROFILES[profile] if isinstance(profile, str) else profile
     outputs_present = [C.present(_OUTPUTS[n][0](), _OUTPUTS[n][1]) for n in p.outputs]
-    return F.coalesce(_all(rule_predicates(p) + outputs_present), F.lit(False))
+    return _all(rule_predicates(p) + outputs_present)
 
 
 def clean(df: DataFrame, profile: str = "strict", keep: tuple = ()) -> DataFrame:
