@@ -159,15 +159,18 @@ def encode_categories(df: DataFrame, cols=CATEGORIES, key: str = "FLIGHT_ID") ->
     """Fit index and one-hot stages on ``df`` and apply them to the same rows.
 
     Returns the key, ``<col>_idx`` and ``<col>_hot`` (the one-hot position,
-    null for the all-zero last category) for every row.
+    null for the all-zero last category) for every row. The position comes
+    from the index and the fitted encoder's vector sizes, so no per-row
+    vector is built just to find its hot slot.
     """
     model = Pipeline(stages=[category_labels(cols), index_categories(cols), one_hot(cols)]).fit(df)
-    out = model.transform(df)
-    return out.select(
-        key,
-        *[F.col(f"{c}_idx") for c in cols],
-        *[hot_position(f"{c}_vec").alias(f"{c}_hot") for c in cols],
-    )
+    sizes = model.stages[-1].categorySizes
+    out = model.stages[1].transform(model.stages[0].transform(df))
+    hot = []
+    for c, k in zip(cols, sizes):
+        idx = F.col(f"{c}_idx")
+        hot.append(F.when(idx < k - 1, idx.cast("int")).alias(f"{c}_hot"))
+    return out.select(key, *[F.col(f"{c}_idx") for c in cols], *hot)
 
 
 def time_bin_table(df: DataFrame, key: str = "FLIGHT_ID") -> DataFrame:

@@ -100,7 +100,11 @@ def read_flights_csv(spark: SparkSession, path: str, columns=None, infer: bool =
     """
     if infer:
         return spark.read.csv(path, header=True, inferSchema=True)
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (
+        spark.read.option("header", True).option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     present = set(raw.columns)
     wanted = [c for c in (columns or [n for n, _ in FLIGHT_FIELDS]) if c in present]
     return raw.select(
