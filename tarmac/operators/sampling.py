@@ -9,9 +9,11 @@ has its own prefix so draws are independent of one another.
 
 * Sampling and splitting draw by ``FLIGHT_ID``: all rows of one flight go
   the same way and no flight lands on both sides of a split.
-* Rebalancing draws each row independently: the key is the flight plus the
-  row's occurrence number within its flight, so identical copies get
-  different draws while the result stays deterministic.
+* Rebalancing draws each row independently: the key is the flight, a hash
+  of the row's content and its copy number among identical rows, so
+  identical copies get different draws while the result stays
+  deterministic. Copies are counted with an aggregation, never gathered
+  into one task.
 
 Class counts for the rebalancing fractions come from one conditional
 aggregation (two numbers reach the driver).
@@ -19,7 +21,7 @@ aggregation (two numbers reach the driver).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators import reports
@@ -82,16 +84,41 @@ def class_counts(df: DataFrame, label: str = LABEL) -> tuple[int, int]:
     return int(row["delayed"]), int(row["on_time"])
 
 
+# Copies of one row beyond this many are expanded in chunks spread over tasks.
+COPY_CHUNK = 100_000
+
+
 def _row_draw(df: DataFrame, purpose: str, seed: int, key: str) -> DataFrame:
     """Adds ``_u``, an independent draw per row, even for identical copies.
 
-    Rows are numbered within their flight (ordered by every column, so the
-    numbering of identical copies is interchangeable and the result exact).
+    Identical rows are first counted (a hash aggregation, folded map-side, so
+    a row repeated a billion times costs one partial row per task), then
+    expanded back to one row per copy. Each copy is drawn from its key, a
+    hash of its content and its copy number, so the result is exact and does
+    not depend on partitioning. A row with more than ``COPY_CHUNK`` copies is
+    cut into chunks that are spread over tasks before expanding, so no single
+    task has to emit all of a heavily repeated row.
     """
-    order = [F.col(c).asc_nulls_first() for c in df.columns]
-    w = Window.partitionBy(key).orderBy(*order)
-    numbered = df.withColumn("_occ", F.row_number().over(w))
-    return numbered.withColumn("_u", uniform_draw(purpose, seed, key, "_occ")).drop("_occ")
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).withColumn("_h", F.xxhash64(*cols))
+    light = counted.filter(F.col("_m") <= COPY_CHUNK).select(
+        *cols, "_h", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_m"))).alias("_copy")
+    )
+    last_chunk = F.floor((F.col("_m") - 1) / COPY_CHUNK)
+    heavy = (
+        counted.filter(F.col("_m") > COPY_CHUNK)
+        .select(*cols, "_h", "_m", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)).alias("_chunk"))
+        .repartition("_h", "_chunk")
+        .select(
+            *cols, "_h",
+            F.explode(F.sequence(
+                F.col("_chunk") * COPY_CHUNK + 1,
+                F.least(F.col("_m"), (F.col("_chunk") + 1) * COPY_CHUNK),
+            )).alias("_copy"),
+        )
+    )
+    copies = light.unionByName(heavy)
+    return copies.withColumn("_u", uniform_draw(purpose, seed, key, "_h", "_copy")).drop("_h", "_copy")
 
 
 def _rebalance(df: DataFrame, p_delayed: float, p_on_time: float, seed: int, label: str,

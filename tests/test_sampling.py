@@ -112,3 +112,15 @@ def test_balanced_split_laws(strict):
     assert train.join(src.select("FLIGHT_ID").distinct(), "FLIGHT_ID", "left_anti").count() == 0
     test_ids = out.filter("split = 'test'").select("FLIGHT_ID")
     assert train.join(test_ids, "FLIGHT_ID", "left_semi").count() == 0
+
+
+def test_heavily_repeated_row_is_chunked(spark, monkeypatch):
+    monkeypatch.setattr(S, "COPY_CHUNK", 7)
+    rows = [(1, 0)] * 100 + [(2, 1)] * 30 + [(3, 0)] * 3
+    df = spark.createDataFrame(rows, "FLIGHT_ID bigint, Is_Delayed int")
+    drawn = S._row_draw(df, "balance", 42, "FLIGHT_ID")
+    assert drawn.count() == len(rows)
+    assert drawn.select("_u").distinct().count() == len(rows)
+    out = S.downsample(df)
+    kept = out.filter("Is_Delayed = 0").count()
+    assert within(kept, 103, 30 / 103)
