@@ -68,7 +68,7 @@ def score_counts(df: DataFrame, groups, label: str = LABEL, score: str = SCORE)
 
 
 def cumulative_by_score(counts: DataFrame, groups, score: str = SCORE, partitions: int | None = None,
-                        max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                        max_broadcast_rows: int = 200_000) -> DataFrame:
     """Adds ``cum_pos``/``cum_neg``: positives/negatives with score >= this score, per group.
 
     Range-partitioned prefix sums: ranges of (group, score descending), a

@@ -126,7 +126,7 @@ def _with_headers(lines: DataFrame, max_broadcast_files: int, salt_buckets: int)
     return body.join(salted, on=["FILE_NAME", "_salt"], how="inner").drop("_salt")
 
 
-def parse_delivery_lines(lines: DataFrame, max_broadcast_files: int = 200_000,
+def parse_delivery_lines(lines: DataFrame, max_broadcast_files: int = 50_000,
                          salt_buckets: int = 64) -> DataFrame:
     """Classify and parse every line that is not skipped.
 
@@ -213,7 +213,7 @@ def load_delivery_files(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     pending = lines
     if done is not None:
         names = done.select("FILE_NAME").distinct()
-        if fits_broadcast(names, 1_000_000):
+        if fits_broadcast(names, 100_000):
             names = F.broadcast(names)
         pending = lines.join(names, on="FILE_NAME", how="left_anti")
     parsed = parse_delivery_lines(pending).persist()
@@ -247,7 +247,7 @@ def _committed(spark: SparkSession, out_dir: str, part: str) -> DataFrame:
     if done is None:
         return data.limit(0).drop("load_id")
     ids = done.select("load_id").distinct()
-    if fits_broadcast(ids, 1_000_000):
+    if fits_broadcast(ids, 100_000):
         ids = F.broadcast(ids)
     return data.join(ids, on="load_id", how="left_semi").drop("load_id")
 

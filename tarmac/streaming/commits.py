@@ -64,7 +64,7 @@ def read_committed(spark: SparkSession, table: str, schema: str | None = None) -
         if schema is None:
             raise ValueError(f"no committed batches under {table}")
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    if fits_broadcast(commits, 1_000_000):
+    if fits_broadcast(commits, 100_000):
         commits = F.broadcast(commits)
     data = data.withColumn("batch_id", F.col("batch_id").cast("bigint"))
     return data.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")

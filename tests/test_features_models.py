@@ -1,4 +1,4 @@
-"""Feature stages against their definitions, and model laws that hold without an oracle."""
+"""Feature stages against their definitions, and laws that every fitted model must satisfy."""
 
 from __future__ import annotations
 
