@@ -54,9 +54,23 @@ def has_probability(estimator) -> bool:
     return not isinstance(estimator, LinearSVC)
 
 
+def spread(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Hash-partition training rows over at least the cluster's default parallelism.
+
+    Iterative learners make one pass per iteration over every partition; a
+    small table read from one file would otherwise train on a single core.
+    Partitioning by the key keeps the assignment deterministic.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def fit(stages, estimator, train: DataFrame, params=None) -> PipelineModel:
     """Fit feature stages and the estimator on training rows only."""
-    return Pipeline(stages=list(stages) + [estimator]).fit(train, params or {})
+    return Pipeline(stages=list(stages) + [estimator]).fit(spread(train), params or {})
 
 
 def score(model: PipelineModel, df: DataFrame, margin: bool = False, key: str = KEY,

@@ -4,7 +4,7 @@ Every random choice is a uniform draw computed from text
 ``<purpose>:<seed>:<key>`` with md5: ``first 8 hex digits / 2**32``. The
 draw depends only on the row's key, never on partitioning or task order, so
 results repeat exactly on any cluster size and survive executor loss and
-recomputation. Each purpose (``sample``, ``split``, ``balance``, ``fold``)
+recomputation. Each purpose (``sample``, ``split``, ``holdout``, ``balance``, ``fold``)
 has its own prefix so draws are independent of one another.
 
 * Sampling and splitting draw by ``FLIGHT_ID``: all rows of one flight go
@@ -47,12 +47,18 @@ def sample(df: DataFrame, fraction: float = 0.1, seed: int = 42, key: str = KEY)
     return df.filter(uniform_draw("sample", seed, key) < F.lit(float(fraction)))
 
 
-def split_column(weights=(0.8, 0.2), names=("train", "test"), seed: int = 42, key: str = KEY) -> Column:
-    """Name of the side each flight falls on, from normalised cumulative weights."""
+def split_column(weights=(0.8, 0.2), names=("train", "test"), seed: int = 42, key: str = KEY,
+                 purpose: str = "split") -> Column:
+    """Name of the side each flight falls on, from normalised cumulative weights.
+
+    A split nested inside another one (such as a validation part of the
+    training rows) must use its own ``purpose``; reusing the outer draw would
+    send every row to the same side.
+    """
     total = float(sum(weights))
     if total <= 0 or any(w < 0 for w in weights) or len(weights) != len(names):
         raise ValueError("weights must be non-negative, not all zero, one per name")
-    u = uniform_draw("split", seed, key)
+    u = uniform_draw(purpose, seed, key)
     bound = 0.0
     expr = None
     for w, name in zip(weights[:-1], names[:-1]):

@@ -231,7 +231,7 @@ def run_experiment(raw: DataFrame, spec: Spec) -> ExperimentResult:
     train, test = sampling.train_and_test(clean)
     if spec.rebalance is not None:
         train = sampling.downsample(train, **spec.rebalance)
-    train = train.persist()
+    train = models.spread(train).persist()
     test = test.persist()
     try:
         return _run(spark, spec, train, test)

@@ -6,6 +6,11 @@ see only committed attempts, one per batch id. When Structured Streaming
 replays a batch after a failure, a batch already committed is skipped and
 an uncommitted attempt is simply ignored, so no row is lost or applied twice
 and nothing has to be removed.
+
+Compaction writes the resolved rows of every batch up to some id ``n`` as a
+snapshot (``snapshots/upto=<n>/attempt=<id>``, committed in ``_snapshots``).
+Readers then read the newest snapshot plus the batches after it, so the
+read cost stays proportional to the table, not to its history.
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ from tarmac.operators.joins import fits_broadcast
 
 COMMITS = "_commits"
 DATA = "data"
+SNAPSHOTS = "snapshots"
+SNAPSHOT_LOG = "_snapshots"
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -56,15 +63,63 @@ def commit_batch(df: DataFrame, batch_id: int, table: str) -> None:
      .write.mode("append").parquet(f"{table}/{COMMITS}"))
 
 
-def read_committed(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """Rows of every committed batch, with their ``batch_id``."""
+def latest_snapshot(spark: SparkSession, table: str):
+    """(upto, attempt) of the newest committed snapshot, or None."""
+    log = _read(spark, f"{table}/{SNAPSHOT_LOG}")
+    if log is None:
+        return None
+    row = log.orderBy(F.col("upto").desc(), F.col("attempt").asc()).select("upto", "attempt").first()
+    return None if row is None else (int(row["upto"]), row["attempt"])
+
+
+def read_committed(spark: SparkSession, table: str, schema: str | None = None,
+                   upto: int | None = None) -> DataFrame:
+    """Rows of the newest snapshot and of every committed batch after it, with their ``batch_id``.
+
+    Snapshot rows carry the snapshot's ``upto`` as their batch id. With
+    ``upto``, batches after that id are left out.
+    """
     commits = committed_batches(spark, table)
     data = _read(spark, f"{table}/{DATA}") if commits is not None else None
     if data is None:
         if schema is None:
             raise ValueError(f"no committed batches under {table}")
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    snap = latest_snapshot(spark, table)
+    if upto is not None and snap is not None and snap[0] > upto:
+        snap = None
+    if snap is not None:
+        commits = commits.filter(F.col("batch_id") > snap[0])
+    if upto is not None:
+        commits = commits.filter(F.col("batch_id") <= upto)
     if fits_broadcast(commits, 100_000):
         commits = F.broadcast(commits)
     data = data.withColumn("batch_id", F.col("batch_id").cast("bigint"))
-    return data.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    rows = data.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    if snap is None:
+        return rows
+    base = spark.read.parquet(f"{table}/{SNAPSHOTS}/upto={snap[0]}/attempt={snap[1]}")
+    return base.withColumn("batch_id", F.lit(snap[0]).cast("bigint")).unionByName(rows)
+
+
+def compact(spark: SparkSession, table: str, resolve) -> int | None:
+    """Write the resolved rows of all committed batches as a snapshot; returns its ``upto``.
+
+    ``resolve`` turns the committed rows (with ``batch_id``) into the current
+    table rows. The snapshot is only used once its log record is written, so
+    a compaction stopped midway changes nothing.
+    """
+    commits = committed_batches(spark, table)
+    if commits is None:
+        return None
+    upto = commits.agg(F.max("batch_id")).first()[0]
+    snap = latest_snapshot(spark, table)
+    if snap is not None and snap[0] >= upto:
+        return snap[0]
+    current = resolve(read_committed(spark, table, upto=upto))
+    attempt = f"a{uuid.uuid4().hex}"
+    current.drop("batch_id").write.parquet(f"{table}/{SNAPSHOTS}/upto={upto}/attempt={attempt}")
+    (spark.createDataFrame([(int(upto), attempt)], "upto bigint, attempt string")
+     .withColumn("committed_at", F.current_timestamp())
+     .write.mode("append").parquet(f"{table}/{SNAPSHOT_LOG}"))
+    return int(upto)

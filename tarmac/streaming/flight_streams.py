@@ -16,7 +16,8 @@
   with the number of flights.
 
 Progress lives in each query's checkpoint folder: a restart with the same
-folder resumes after the last completed batch.
+folder resumes after the last completed batch. ``compact_*`` writes a
+snapshot of the current table so that reads need not scan every batch.
 """
 
 from __future__ import annotations
@@ -79,10 +80,18 @@ def start_latest_flights(stream: DataFrame, table: str, checkpoint: str,
     return _start(stream, sink, checkpoint, available_now)
 
 
+def _resolve_latest(rows: DataFrame) -> DataFrame:
+    return records.latest_flight_records(rows.drop("batch_id")).select(*LATEST_COLUMNS)
+
+
 def read_latest_flights(spark: SparkSession, table: str) -> DataFrame:
     """The stored table: per FLIGHT_ID the committed row with the greatest LOADED_AT."""
-    rows = commits.read_committed(spark, table).drop("batch_id")
-    return records.latest_flight_records(rows).select(*LATEST_COLUMNS)
+    return _resolve_latest(commits.read_committed(spark, table))
+
+
+def compact_latest_flights(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the latest-flight table so later reads skip the batches it covers."""
+    return commits.compact(spark, table, _resolve_latest)
 
 
 # ---------------------------------------------------------------- running delay counts
@@ -106,6 +115,11 @@ def _read_running(spark: SparkSession, table: str, keys) -> DataFrame:
     return records.latest_by(rows, keys, "batch_id").drop("batch_id")
 
 
+def compact_running(spark: SparkSession, table: str, keys) -> int | None:
+    """Snapshot running totals (latest row per key) so later reads skip the batches it covers."""
+    return commits.compact(spark, table, lambda rows: records.latest_by(rows, keys, "batch_id"))
+
+
 def start_airline_delay(stream: DataFrame, table: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Running clean-flight and delayed counts per airline."""

@@ -113,3 +113,13 @@ def test_cross_validation_rows(spark, split001):
     assert all(0 <= r["avg_auc"] <= 1 for r in rows)
     best = next(r for r in rows if r["chosen"])
     assert model.stages[-1].getMaxDepth() == best["maxDepth"]
+
+
+def test_holdout_parts_are_both_used(spark, split001):
+    train, _ = split001
+    from tarmac.operators import sampling as S
+
+    side = S.split_column((0.8, 0.2), ("fit", "validate"), 42, purpose="holdout")
+    counts = {r[0]: r[1] for r in train.groupBy(side.alias("s")).count().collect()}
+    n = train.count()
+    assert set(counts) == {"fit", "validate"} and abs(counts["validate"] - 0.2 * n) < 0.05 * n

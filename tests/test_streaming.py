@@ -25,13 +25,15 @@ def _delivery_folder(spark, sf001, tmp_path, parts=6):
     return flights, folder
 
 
-def _run_with_restart(spark, folder, start, table, checkpoint):
+def _run_with_restart(spark, folder, start, table, checkpoint, compact=None):
     stream = S.flight_stream(spark, folder + "/*/*.parquet", max_files_per_trigger=1)
     q = start(stream, table, checkpoint, available_now=False)
     deadline = time.time() + 120
     while (q.lastProgress is None or q.lastProgress["batchId"] < 1) and time.time() < deadline:
         time.sleep(0.5)
     q.stop()
+    if compact is not None:
+        compact()
     # An attempt that wrote rows but never committed must stay invisible.
     spark.range(3).withColumnRenamed("id", "junk").write.parquet(f"{table}/data/batch_id=999/attempt=adead")
     q2 = start(S.flight_stream(spark, folder + "/*/*.parquet", max_files_per_trigger=1), table, checkpoint,
@@ -47,6 +49,9 @@ def test_latest_flights_survive_restart(spark, sf001, tmp_path):
     expected = records.latest_flight_records(flights).select(*S.LATEST_COLUMNS)
     assert rows_of(got.collect()) == rows_of(expected.collect())
     assert commits.committed_batches(spark, table).count() >= 3
+    upto = S.compact_latest_flights(spark, table)
+    assert upto is not None
+    assert rows_of(S.read_latest_flights(spark, table).collect()) == rows_of(expected.collect())
 
 
 def test_running_airline_delay_survives_restart(spark, sf001, tmp_path):
@@ -56,12 +61,15 @@ def test_running_airline_delay_survives_restart(spark, sf001, tmp_path):
     got = S.read_airline_delay(spark, table)
     expected = reports.delay_by_airline(cleaning.clean_strict(flights))
     assert rows_of(got.collect()) == rows_of(expected.collect())
+    S.compact_running(spark, table, ["AIRLINE"])
+    assert rows_of(S.read_airline_delay(spark, table).collect()) == rows_of(expected.collect())
 
 
 def test_daily_origin_counts_late_rows(spark, sf001, tmp_path):
     flights, folder = _delivery_folder(spark, sf001, tmp_path)
     table, ckpt = str(tmp_path / "daily"), str(tmp_path / "ckpt-daily")
-    _run_with_restart(spark, folder, S.start_daily_origin_delay, table, ckpt)
+    _run_with_restart(spark, folder, S.start_daily_origin_delay, table, ckpt,
+                      compact=lambda: S.compact_running(spark, table, ["FL_DATE", "ORIGIN"]))
     got = S.read_daily_origin_delay(spark, table)
     clean = cleaning.clean_strict(flights)
     expected = clean.groupBy("FL_DATE", "ORIGIN").agg(
