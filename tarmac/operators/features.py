@@ -257,3 +257,23 @@ SELECT FLIGHT_ID,
        CASE WHEN e1 = e0 THEN 0.5 ELSE (CRS_ELAPSED_TIME - e0) / (e1 - e0) END AS CRS_ELAPSED_TIME_scaled
 FROM s, m
 """
+
+# Reference SQL (DuckDB): one-hot blocks of airline, origin and destination, then three numeric columns.
+ASSEMBLE_FEATURE_TABLE_SQL = f"""
+WITH oh AS ({ONE_HOT_ENCODE_SQL}),
+z AS (SELECT max(size) FILTER (WHERE column_name = 'AIRLINE') AS sa,
+             max(size) FILTER (WHERE column_name = 'ORIGIN') AS so,
+             max(size) FILTER (WHERE column_name = 'DEST') AS sd FROM oh)
+SELECT s.FLIGHT_ID, s.Is_Delayed,
+       list_concat(
+         list_transform(range(z.sa), lambda i: CASE WHEN i = a.hot THEN 1.0 ELSE 0.0 END),
+         list_transform(range(z.so), lambda i: CASE WHEN i = o.hot THEN 1.0 ELSE 0.0 END),
+         list_transform(range(z.sd), lambda i: CASE WHEN i = d.hot THEN 1.0 ELSE 0.0 END),
+         [CAST(s.DepHour AS DOUBLE), s.CRS_ELAPSED_TIME, s.DISTANCE]
+       ) AS features
+FROM ({CLEAN_FLIGHTS_STRICT_SQL}) s
+JOIN oh a ON a.column_name = 'AIRLINE' AND a.category = s.AIRLINE
+JOIN oh o ON o.column_name = 'ORIGIN' AND o.category = s.ORIGIN
+JOIN oh d ON d.column_name = 'DEST' AND d.category = s.DEST
+CROSS JOIN z
+"""

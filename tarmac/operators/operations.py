@@ -1,7 +1,7 @@
-"""Operational reports on the latest flight records: delay causes, cancellations, taxi-out, late deliveries.
+"""Operational reports: delay causes, cancellations, taxi-out, late deliveries and route delay quartiles.
 
-All are single hash aggregations over one row per flight (the latest
-delivered version), keyed by carrier code, airport, hour or month, so a busy
+All are single hash aggregations, over the latest record of each flight or
+over strict clean flights, keyed by carrier code, airport, hour or month, so a busy
 carrier or hub airport is folded map-side before the shuffle. Percentiles
 use Spark's bounded-memory approximate percentile, never a per-group list
 of values.
@@ -83,6 +83,26 @@ def late_delivery_report(latest: DataFrame, usual_days: int = 31) -> DataFrame:
     )
 
 
+def route_delay_distribution(clean_rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per directed route: flights, mean arrival delay and approximate quartiles of it.
+
+    Uses strict clean flights with a known, non-NaN arrival delay. Quartiles
+    come from Spark's bounded-memory approximate percentile, so a busy
+    route costs no more memory than a quiet one.
+    """
+    rows = clean_rows.filter(F.col("ARR_DELAY").isNotNull() & ~F.isnan("ARR_DELAY"))
+    q = F.percentile_approx("ARR_DELAY", [0.25, 0.5, 0.75], accuracy)
+    out = rows.groupBy(C.route_key().alias("Route")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg("ARR_DELAY").alias("mean_delay"),
+        q.alias("_q"),
+    )
+    return out.select(
+        "Route", "flights", "mean_delay",
+        *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(("p25_delay", "median_delay", "p75_delay"))],
+    )
+
+
 # Reference SQL (DuckDB): delay minutes by cause per carrier and month.
 DELAY_CAUSE_MINUTES_SQL = f"""
 WITH late AS (SELECT * FROM ({LATEST_FLIGHT_RECORDS_SQL}) l

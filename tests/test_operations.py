@@ -26,3 +26,21 @@ def test_taxi_out_percentile_brackets_exact(spark, sf001):
         assert math.isclose(r["mean_taxi_out"], sum(values) / len(values))
         rank = max(1, math.ceil(0.9 * len(values)))
         assert r["p90_taxi_out"] == values[rank - 1]
+
+
+def test_route_quartiles_bracket_exact(spark, sf001):
+    from tarmac.operators import cleaning
+
+    clean = cleaning.clean(batch._flights(spark, sf001), "strict", keep=("ARR_DELAY",))
+    rows = clean.filter("ARR_DELAY IS NOT NULL AND NOT isnan(ARR_DELAY)").select("ORIGIN", "DEST", "ARR_DELAY").collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[f"{r['ORIGIN']}-{r['DEST']}"].append(r["ARR_DELAY"])
+    got = {r["Route"]: r for r in batch.route_delay_distribution(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for route, values in groups.items():
+        values.sort()
+        r = got[route]
+        assert r["flights"] == len(values)
+        for p, name in ((0.25, "p25_delay"), (0.5, "median_delay"), (0.75, "p75_delay")):
+            assert r[name] == values[max(1, math.ceil(p * len(values))) - 1]

@@ -56,6 +56,7 @@ CASES = {
     "encode_categories": (modeling.encode_categories, features.ENCODE_CATEGORIES_SQL),
     "time_bins": (modeling.time_bins, features.TIME_BINS_SQL),
     "min_max_scale_features": (modeling.min_max_scale_features, features.MIN_MAX_SCALE_FEATURES_SQL),
+    "assemble_feature_table": (modeling.assemble_feature_table, features.ASSEMBLE_FEATURE_TABLE_SQL),
     "incremental_flight_load": (streams.incremental_flight_load, flight_streams.LATEST_FLIGHTS_SQL),
     "delay_cause_minutes": (batch.delay_cause_minutes, operations.DELAY_CAUSE_MINUTES_SQL),
     "cancellation_rate_by_code": (batch.cancellation_rate_by_code, operations.CANCELLATION_RATE_BY_CODE_SQL),
