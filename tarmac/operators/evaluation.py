@@ -77,7 +77,7 @@ def cumulative_by_score(counts: DataFrame, groups, score: str = SCORE, partition
     """
     groups = list(groups)
     checkpoint_root(counts.sparkSession)
-    n = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or _shuffle_partitions(counts.sparkSession)
     # The range id is stamped once and the lineage cut with a reliable
     # checkpoint, so the running sums and the range totals below read the
     # same assignment even if a stage is recomputed or re-planned.
@@ -110,6 +110,14 @@ def cumulative_by_score(counts: DataFrame, groups, score: str = SCORE, partition
     )
 
 
+def _shuffle_partitions(spark) -> int:
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
 def class_totals(counts: DataFrame, groups) -> DataFrame:
     """Positives P and negatives N per group."""
     return counts.groupBy(*groups).agg(
