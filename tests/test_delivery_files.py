@@ -141,3 +141,12 @@ def test_resumable_load(spark, sf0001, tmp_path):
         expected.select("FILE_NAME", "LINE_NO").collect())
     manifest = D.committed_files(spark, out)
     assert manifest.count() == len(files)
+
+
+def test_salted_header_join_matches_broadcast(spark, sf0001):
+    lines = tables.read_table(spark, sf0001, "flight_lines")
+    broadcast = D.parse_delivery_lines(lines)
+    salted = D.parse_delivery_lines(lines, max_broadcast_files=0, salt_buckets=5)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+    assert sorted(salted.collect()) == sorted(broadcast.collect())
