@@ -16,8 +16,9 @@
   with the number of flights.
 
 Progress lives in each query's checkpoint folder: a restart with the same
-folder resumes after the last completed batch. ``compact_*`` writes a
-snapshot of the current table so that reads need not scan every batch.
+folder resumes after the last completed batch. Every ``compact_every``
+batches (and on demand with ``compact_*``) a snapshot of the current table
+is written, so that reads need not scan every batch.
 """
 
 from __future__ import annotations
@@ -70,12 +71,17 @@ def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool, output
 
 # ---------------------------------------------------------------- latest flight per id
 def start_latest_flights(stream: DataFrame, table: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Upsert every micro-batch into the latest-flight table at ``table``."""
+                         available_now: bool = True, compact_every: int | None = 100) -> StreamingQuery:
+    """Upsert every micro-batch into the latest-flight table at ``table``.
+
+    Every ``compact_every`` batches the table is compacted into a snapshot.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         latest = records.latest_flight_records(batch.select(*LATEST_COLUMNS))
         commits.commit_batch(latest, batch_id, table)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            commits.compact(batch.sparkSession, table, _resolve_latest)
 
     return _start(stream, sink, checkpoint, available_now)
 
@@ -103,9 +109,12 @@ def _running_counts(stream: DataFrame, keys) -> DataFrame:
     )
 
 
-def _start_running(stream: DataFrame, keys, table: str, checkpoint: str, available_now: bool):
+def _start_running(stream: DataFrame, keys, table: str, checkpoint: str, available_now: bool,
+                   compact_every: int | None = 100):
     def sink(batch: DataFrame, batch_id: int) -> None:
         commits.commit_batch(batch, batch_id, table)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_running(batch.sparkSession, table, keys)
 
     return _start(_running_counts(stream, keys), sink, checkpoint, available_now, "update")
 
@@ -121,9 +130,9 @@ def compact_running(spark: SparkSession, table: str, keys) -> int | None:
 
 
 def start_airline_delay(stream: DataFrame, table: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, compact_every: int | None = 100) -> StreamingQuery:
     """Running clean-flight and delayed counts per airline."""
-    return _start_running(stream, ["AIRLINE"], table, checkpoint, available_now)
+    return _start_running(stream, ["AIRLINE"], table, checkpoint, available_now, compact_every)
 
 
 def read_airline_delay(spark: SparkSession, table: str) -> DataFrame:
@@ -137,9 +146,9 @@ def read_airline_delay(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_daily_origin_delay(stream: DataFrame, table: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True, compact_every: int | None = 100) -> StreamingQuery:
     """Running clean-flight and delayed counts per (flight date, origin)."""
-    return _start_running(stream, ["FL_DATE", "ORIGIN"], table, checkpoint, available_now)
+    return _start_running(stream, ["FL_DATE", "ORIGIN"], table, checkpoint, available_now, compact_every)
 
 
 def read_daily_origin_delay(spark: SparkSession, table: str) -> DataFrame:

@@ -41,6 +41,17 @@ def _run_with_restart(spark, folder, start, table, checkpoint, compact=None):
     q2.awaitTermination()
 
 
+def test_automatic_compaction(spark, sf001, tmp_path):
+    flights, folder = _delivery_folder(spark, sf001, tmp_path)
+    table, ckpt = str(tmp_path / "auto"), str(tmp_path / "ckpt-auto")
+    q = S.start_latest_flights(S.flight_stream(spark, folder + "/*/*.parquet", 1), table, ckpt,
+                               available_now=True, compact_every=2)
+    q.awaitTermination()
+    assert commits.latest_snapshot(spark, table) is not None
+    expected = records.latest_flight_records(flights).select(*S.LATEST_COLUMNS)
+    assert rows_of(S.read_latest_flights(spark, table).collect()) == rows_of(expected.collect())
+
+
 def test_latest_flights_survive_restart(spark, sf001, tmp_path):
     flights, folder = _delivery_folder(spark, sf001, tmp_path)
     table, ckpt = str(tmp_path / "latest"), str(tmp_path / "ckpt-latest")
