@@ -226,9 +226,9 @@ def load_delivery_files(spark: SparkSession, lines: DataFrame, out_dir: str) ->
         if files.limit(1).count() == 0:
             return None
         load_id = uuid.uuid4().hex
-        typed_rows(parsed).write.mode("overwrite").parquet(
+        typed_rows(parsed).write.mode("errorifexists").parquet(
             os.path.join(out_dir, "flights", f"load_id={load_id}"))
-        quarantined_lines(parsed).write.mode("overwrite").parquet(
+        quarantined_lines(parsed).write.mode("errorifexists").parquet(
             os.path.join(out_dir, "quarantine", f"load_id={load_id}"))
         (files.select("FILE_NAME",
                       F.coalesce("rows", F.lit(0)).alias("rows"),

@@ -12,6 +12,7 @@ from tarmac.sources.tables import flights_from_rows
 COLUMNS = ("FLIGHT_ID", "FL_DATE", "AIRLINE", "ORIGIN", "DEST", "CRS_DEP_TIME", "CRS_ARR_TIME",
            "CRS_ELAPSED_TIME", "DISTANCE", "CANCELLED", "DIVERTED", "ARR_DELAY")
 
+# A made-up valid flight; each test changes one field of it.
 BASE = dict(FLIGHT_ID=1, FL_DATE=dt.date(2023, 1, 2), AIRLINE="Alpha Air", ORIGIN="AAA", DEST="BBB",
             CRS_DEP_TIME=900, CRS_ARR_TIME=1100, CRS_ELAPSED_TIME=60.0, DISTANCE=300.0,
             CANCELLED=0.0, DIVERTED=0.0, ARR_DELAY=0.0)
