@@ -29,10 +29,12 @@ REPORTS = ("delay_by_weekday", "worst_routes", "delay_by_distance_fine", "worst_
 
 
 def analyze(raw: DataFrame) -> dict:
-    """Strict cleaning, the six delay reports and the encoding; every result checkpointed.
+    """Strict cleaning, the six delay reports and the encoding.
 
-    The clean table is cached while the reports run and released afterwards;
-    each report is a small aggregate, checkpointed so it stays valid.
+    The clean table is cached while the reports run and the encoder is
+    fitted, then released. Each report is a small aggregate, checkpointed so
+    it stays valid; the encoded rows are returned lazily (they are as large
+    as the clean table), for the caller to write or consume.
     """
     checkpoint_root(raw.sparkSession)
     with materialized(cleaning.clean_strict(raw)) as clean:
@@ -45,7 +47,7 @@ def analyze(raw: DataFrame) -> dict:
             "delay_by_hour": reports.delay_by_hour(clean),
         }
         out = {k: v.checkpoint(eager=True) for k, v in out.items()}
-        out["encode_categories"] = features.encode_categories(clean).checkpoint(eager=True)
+        out["encode_categories"] = features.encode_categories(clean)
     return out
 
 
