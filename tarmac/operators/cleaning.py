@@ -300,11 +300,8 @@ _DEP_HOUR = "CAST(floor(CRS_DEP_TIME / 100) AS INTEGER)"
 _IS_DELAYED = "CAST(CASE WHEN ARR_DELAY > 15 OR isnan(ARR_DELAY) THEN 1 ELSE 0 END AS INTEGER)"
 _SPEED = "(DISTANCE / (CRS_ELAPSED_TIME / 60))"
 
-# Reference SQL (DuckDB) for the strict profile over the raw flights table.
-CLEAN_FLIGHTS_STRICT_SQL = f"""
-SELECT FLIGHT_ID, FL_DATE, AIRLINE, ORIGIN, DEST, {_DEP_HOUR} AS DepHour, CRS_ARR_TIME,
-       CRS_ELAPSED_TIME, DISTANCE, {_IS_DELAYED} AS Is_Delayed
-FROM flights
+# Reference SQL (DuckDB): the strict profile's row filter over the raw flights table.
+STRICT_WHERE_SQL = f"""
 WHERE CANCELLED = 0 AND DIVERTED = 0
   AND CRS_DEP_TIME BETWEEN 0 AND 2359 AND CRS_DEP_TIME % 100 < 60
   AND CRS_ARR_TIME BETWEEN 0 AND 2359 AND CRS_ARR_TIME % 100 < 60
@@ -315,6 +312,16 @@ WHERE CANCELLED = 0 AND DIVERTED = 0
   AND NOT isnan(CRS_ELAPSED_TIME) AND NOT isnan(DISTANCE)
 """
 
+# Reference SQL (DuckDB) for the strict profile over the raw flights table.
+CLEAN_FLIGHTS_STRICT_SQL = f"""
+SELECT FLIGHT_ID, FL_DATE, AIRLINE, ORIGIN, DEST, {_DEP_HOUR} AS DepHour, CRS_ARR_TIME,
+       CRS_ELAPSED_TIME, DISTANCE, {_IS_DELAYED} AS Is_Delayed
+FROM flights
+{STRICT_WHERE_SQL}
+"""
+
+STRICT_IS_DELAYED_SQL = _IS_DELAYED
+
 # Reference SQL (DuckDB): strict profile plus the directed route key.
 CLEAN_FLIGHTS_STRICT_ROUTE_SQL = f"""
 SELECT FLIGHT_ID, FL_DATE, AIRLINE, ORIGIN, DEST, ORIGIN || '-' || DEST AS Route, DepHour,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import columns as C
+from tarmac.operators.cleaning import STRICT_IS_DELAYED_SQL, STRICT_WHERE_SQL
 from tarmac.operators.records import LATEST_FLIGHT_RECORDS_SQL
 
 # Delay-cause columns of the feed, in feed order, with the report's short names.
@@ -103,6 +104,30 @@ def route_delay_distribution(clean_rows: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
+def departure_slot(hhmm: str = "CRS_DEP_TIME", minutes: int = 30):
+    """Scheduled departure slot of ``minutes`` length, numbered from midnight (0 = 00:00-00:29)."""
+    t = F.col(hhmm)
+    return ((F.floor(t / 100) * 60 + t % 100) / minutes).cast("int")
+
+
+def bank_congestion_by_origin(clean_rows: DataFrame, minutes: int = 30) -> DataFrame:
+    """Per origin and scheduled departure slot: clean flights and their delay rate.
+
+    Shows which departure banks of an airport are overloaded. One hash
+    aggregation; a hub's many slots are folded map-side before the shuffle.
+    """
+    slot = departure_slot("CRS_DEP_TIME", minutes)
+    return clean_rows.groupBy("ORIGIN", slot.alias("Slot")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg("Is_Delayed").alias("Delay_Rate"),
+    ).select(
+        "ORIGIN", "Slot",
+        F.format_string("%02d:%02d", (F.col("Slot") * minutes / 60).cast("int"),
+                        (F.col("Slot") * minutes % 60).cast("int")).alias("Slot_Start"),
+        "flights", "Delay_Rate",
+    )
+
+
 # Reference SQL (DuckDB): delay minutes by cause per carrier and month.
 DELAY_CAUSE_MINUTES_SQL = f"""
 WITH late AS (SELECT * FROM ({LATEST_FLIGHT_RECORDS_SQL}) l
@@ -153,3 +178,16 @@ SELECT AIRLINE_CODE, CAST(year(LOADED_AT) AS INTEGER) AS Load_Year, CAST(month(L
        CAST(max(CASE WHEN lag > 31 THEN lag END) AS INTEGER) AS max_late_days
 FROM l GROUP BY ALL
 """
+
+# Reference SQL (DuckDB): strict clean flights and delay rate per origin and 30-minute departure slot.
+BANK_CONGESTION_BY_ORIGIN_SQL = f"""
+WITH s AS (
+  SELECT ORIGIN, {STRICT_IS_DELAYED_SQL} AS Is_Delayed,
+         CAST(floor((floor(CRS_DEP_TIME / 100) * 60 + CRS_DEP_TIME % 100) / 30) AS INTEGER) AS Slot
+  FROM flights
+  {STRICT_WHERE_SQL}
+)
+SELECT ORIGIN, Slot, printf('%02d:%02d', CAST(floor(Slot * 30 / 60) AS INTEGER), CAST(Slot * 30 % 60 AS INTEGER)) AS Slot_Start,
+       count(*) AS flights, avg(Is_Delayed) AS Delay_Rate
+FROM s GROUP BY ALL
+"""

@@ -276,3 +276,9 @@ def route_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival-delay quartiles per directed route over strict clean flights."""
     clean = cleaning.clean(_flights(spark, data_dir), "strict", keep=("ARR_DELAY",))
     return operations.route_delay_distribution(clean)
+
+
+def bank_congestion_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay rate per origin and 30-minute scheduled departure slot over strict clean flights."""
+    clean = cleaning.clean(_flights(spark, data_dir), "strict", keep=("CRS_DEP_TIME",))
+    return operations.bank_congestion_by_origin(clean)

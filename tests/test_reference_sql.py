@@ -61,6 +61,7 @@ CASES = {
     "delay_cause_minutes": (batch.delay_cause_minutes, operations.DELAY_CAUSE_MINUTES_SQL),
     "cancellation_rate_by_code": (batch.cancellation_rate_by_code, operations.CANCELLATION_RATE_BY_CODE_SQL),
     "late_delivery_report": (batch.late_delivery_report, operations.LATE_DELIVERY_REPORT_SQL),
+    "bank_congestion_by_origin": (batch.bank_congestion_by_origin, operations.BANK_CONGESTION_BY_ORIGIN_SQL),
     "stream_delay_rate_by_airline": (streams.stream_delay_rate_by_airline, flight_streams.AIRLINE_DELAY_SQL),
     "stream_daily_origin_delay": (streams.stream_daily_origin_delay, flight_streams.DAILY_ORIGIN_DELAY_SQL),
 }
