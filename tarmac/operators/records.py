@@ -112,7 +112,7 @@ def unknown_airport_flights(flights: DataFrame, airports: DataFrame,
 
 # Reference SQL (DuckDB): latest delivered row per flight.
 LATEST_FLIGHT_RECORDS_SQL = """
-SELECT * EXCLUDE (rn) FROM (
+SELECT * EXCLUDE (rn, LOADED_AT), CAST(LOADED_AT AS TIMESTAMP) AS LOADED_AT FROM (
   SELECT *, row_number() OVER (PARTITION BY FLIGHT_ID ORDER BY LOADED_AT DESC) AS rn FROM flights
 ) t WHERE rn = 1
 """
@@ -130,14 +130,14 @@ agg AS (
   FROM corr GROUP BY FLIGHT_ID
 )
 SELECT l.FLIGHT_ID, coalesce(agg.a, l.ARR_DELAY) AS ARR_DELAY, coalesce(agg.c, l.CANCELLED) AS CANCELLED,
-       coalesce(agg.d, l.DIVERTED) AS DIVERTED, l.LOADED_AT, agg.last_revised_at,
+       coalesce(agg.d, l.DIVERTED) AS DIVERTED, l.LOADED_AT, CAST(agg.last_revised_at AS TIMESTAMP) AS last_revised_at,
        CAST(coalesce(agg.n, 0) AS BIGINT) AS corrections_applied
 FROM latest l LEFT JOIN agg USING (FLIGHT_ID)
 """
 
 # Reference SQL (DuckDB): flight rows with an origin or destination missing from airports.
 UNKNOWN_AIRPORT_FLIGHTS_SQL = """
-SELECT FLIGHT_ID, LOADED_AT, ORIGIN, DEST,
+SELECT FLIGHT_ID, CAST(LOADED_AT AS TIMESTAMP) AS LOADED_AT, ORIGIN, DEST,
        ORIGIN NOT IN (SELECT AIRPORT_CODE FROM airports) AS unknown_origin,
        DEST NOT IN (SELECT AIRPORT_CODE FROM airports) AS unknown_dest
 FROM flights

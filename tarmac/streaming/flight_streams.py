@@ -163,7 +163,7 @@ def read_daily_origin_delay(spark: SparkSession, table: str) -> DataFrame:
 # Reference SQL (DuckDB): the final latest-flight table, whatever the batching.
 LATEST_FLIGHTS_SQL = """
 SELECT FLIGHT_ID, FL_DATE, AIRLINE, ORIGIN, DEST, CRS_DEP_TIME, CRS_ARR_TIME, ARR_DELAY, CANCELLED, DIVERTED,
-       CRS_ELAPSED_TIME, DISTANCE, LOADED_AT
+       CRS_ELAPSED_TIME, DISTANCE, CAST(LOADED_AT AS TIMESTAMP) AS LOADED_AT
 FROM (SELECT *, row_number() OVER (PARTITION BY FLIGHT_ID ORDER BY LOADED_AT DESC) AS rn FROM flights) t
 WHERE rn = 1
 """
