@@ -7,7 +7,8 @@ quoted field) with one JVM regular expression, so parsing stays inside
 whole-stage code generation. Every non-skipped line ends either as a typed
 row or as a quarantined line with a reason:
 
-* ``field_count``: the CSV field count differs from the header's;
+* ``field_count``: the CSV field count differs from the header's (or the
+  file has no header line);
 * ``bad_date``: ``FL_DATE`` is not a ``yyyy-MM-dd`` date;
 * ``bad_number``: a non-empty numeric field does not parse (e.g. ``NA``).
 
@@ -120,10 +121,10 @@ def _with_headers(lines: DataFrame, max_broadcast_files: int, salt_buckets: int)
     headers = _header_table(lines)
     body = lines.filter(F.col("LINE_NO") != 0)
     if fits_broadcast(headers, max_broadcast_files):
-        return body.join(F.broadcast(headers), on="FILE_NAME", how="inner")
+        return body.join(F.broadcast(headers), on="FILE_NAME", how="left")
     salted = headers.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     body = body.withColumn("_salt", F.pmod(F.xxhash64("LINE_NO"), F.lit(salt_buckets)).cast("int"))
-    return body.join(salted, on=["FILE_NAME", "_salt"], how="inner").drop("_salt")
+    return body.join(salted, on=["FILE_NAME", "_salt"], how="left").drop("_salt")
 
 
 def parse_delivery_lines(lines: DataFrame, max_broadcast_files: int = 50_000,
@@ -134,7 +135,8 @@ def parse_delivery_lines(lines: DataFrame, max_broadcast_files: int = 50_000,
     ``reason`` (null for a valid line).
     """
     joined = _with_headers(lines, max_broadcast_files, salt_buckets)
-    kept = joined.filter(~F.col("LINE").rlike(r"^\s*$") & (F.col("LINE") != F.col("_header")))
+    same_as_header = F.coalesce(F.col("LINE") == F.col("_header"), F.lit(False))
+    kept = joined.filter(~F.col("LINE").rlike(r"^\s*$") & ~same_as_header)
     # The split array is produced by a one-row generator: the optimizer does
     # not inline a generator's output into the expressions above it, so each
     # line is split once rather than once per field that reads the array.
@@ -154,7 +156,7 @@ def parse_delivery_lines(lines: DataFrame, max_broadcast_files: int = 50_000,
         if t in ("int", "double"):
             numbers_ok = numbers_ok & (text[n].isNull() | typed[n].isNotNull())
     reason = (
-        F.when(F.size("_fields") != F.col("_ncols"), F.lit("field_count"))
+        F.when(F.col("_ncols").isNull() | (F.size("_fields") != F.col("_ncols")), F.lit("field_count"))
         .when(~F.coalesce(date_ok, F.lit(False)), F.lit("bad_date"))
         .when(~numbers_ok, F.lit("bad_number"))
     )

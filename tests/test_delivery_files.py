@@ -29,7 +29,10 @@ def python_reading(rows):
     headers = {f: line for f, n, line in rows if n == 0}
     good, bad = {}, {}
     for f, n, line in rows:
-        if n == 0 or f not in headers or line.strip() == "" or line == headers[f]:
+        if n == 0 or line.strip() == "" or line == headers.get(f):
+            continue
+        if f not in headers:
+            bad[(f, n)] = "field_count"
             continue
         names = next(csv.reader([headers[f]]))
         fields = next(csv.reader([line])) if line else [""]
@@ -111,6 +114,7 @@ def test_ingest_odd_rows(spark):
         ",ZZ,Zeta,77,CCC,Town,DDD,1200,5.0,1400,7.0,0.0,0.0,120.0,800.0",
     ]
     rows = [("a.csv", i, l) for i, l in enumerate(a)] + [("b.csv", i, l) for i, l in enumerate(b)]
+    rows.append(("headless.csv", 3, "2023-01-05,Plain Air,PA,13,AAA,BBB,545,730,105.0,600.0,0.0,0.0,3.0"))
     df = spark.createDataFrame([(i, f, n, l) for i, (f, n, l) in enumerate(rows)],
                                "LINE_ID bigint, FILE_NAME string, LINE_NO bigint, LINE string")
     _compare(spark, df)
@@ -122,6 +126,7 @@ def test_ingest_odd_rows(spark):
     assert reasons[("a.csv", 6)] == "bad_date" and reasons[("a.csv", 7)] == "bad_number"
     assert reasons[("a.csv", 8)] == "field_count" and reasons[("a.csv", 9)] == "field_count"
     assert ("a.csv", 3) not in reasons and ("a.csv", 5) not in reasons
+    assert reasons[("headless.csv", 3)] == "field_count"
 
 
 def test_resumable_load(spark, sf0001, tmp_path):
