@@ -7,6 +7,8 @@ import datetime as dt
 import os
 import re
 
+import pytest
+
 from tarmac.sources import delivery_files as D
 from tarmac.sources import tables
 
@@ -83,8 +85,9 @@ def _compare(spark, lines_df):
                 assert g == value, (k, name, g, value)
 
 
-def test_ingest_matches_python_csv(spark, sf001):
-    _compare(spark, tables.read_table(spark, sf001, "flight_lines"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_matches_python_csv(spark, data_root, folder):
+    _compare(spark, tables.read_table(spark, os.path.join(data_root, folder), "flight_lines"))
 
 
 def test_ingest_odd_rows(spark):
