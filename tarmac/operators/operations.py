@@ -1,4 +1,5 @@
-"""Operational reports: delay causes, cancellations, taxi-out, late deliveries and route delay quartiles.
+"""Operational reports: delay causes, cancellations, taxi-out, late deliveries, route delay quartiles,
+departure-bank congestion and knock-on delay.
 
 All are single hash aggregations, over the latest record of each flight or
 over strict clean flights, keyed by carrier code, airport, hour or month, so a busy
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import columns as C
-from tarmac.operators.cleaning import STRICT_IS_DELAYED_SQL, STRICT_WHERE_SQL
+from tarmac.operators.cleaning import CLEAN_FLIGHTS_STRICT_SQL, STRICT_IS_DELAYED_SQL, STRICT_WHERE_SQL
 from tarmac.operators.records import LATEST_FLIGHT_RECORDS_SQL
 
 # Delay-cause columns of the feed, in feed order, with the report's short names.
@@ -128,6 +129,44 @@ def bank_congestion_by_origin(clean_rows: DataFrame, minutes: int = 30) -> DataF
     )
 
 
+def delay_propagation_by_origin(clean_rows: DataFrame, morning_before: int = 12,
+                                evening_from: int = 15) -> DataFrame:
+    """Knock-on delay per origin: how evening delay rates follow morning ones, day by day.
+
+    First one row per (origin, day) with the delay rate of morning
+    departures (hour below ``morning_before``) and of evening departures
+    (hour ``evening_from`` or later); then, per origin over the days that
+    have both, the mean of each rate and their Pearson correlation (null
+    when either rate never varies). Two hash aggregations; the second runs
+    over days, not flights.
+    """
+    hour = F.col("DepHour")
+    morning = hour < morning_before
+    evening = hour >= evening_from
+    days = clean_rows.groupBy("ORIGIN", "FL_DATE").agg(
+        F.count_if(morning).alias("_mn"),
+        F.avg(F.when(morning, F.col("Is_Delayed"))).alias("x"),
+        F.count_if(evening).alias("_en"),
+        F.avg(F.when(evening, F.col("Is_Delayed"))).alias("y"),
+    ).filter((F.col("_mn") > 0) & (F.col("_en") > 0))
+    sums = days.groupBy("ORIGIN").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("x").alias("sx"), F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("y") * F.col("y")).alias("syy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+    )
+    n = F.col("days")
+    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    return sums.select(
+        "ORIGIN", "days",
+        (F.col("sx") / n).alias("morning_delay_rate"),
+        (F.col("sy") / n).alias("evening_delay_rate"),
+        F.when((vx > 1e-12) & (vy > 1e-12), cov / F.sqrt(vx * vy)).alias("correlation"),
+    )
+
+
 # Reference SQL (DuckDB): delay minutes by cause per carrier and month.
 DELAY_CAUSE_MINUTES_SQL = f"""
 WITH late AS (SELECT * FROM ({LATEST_FLIGHT_RECORDS_SQL}) l
@@ -191,3 +230,22 @@ SELECT ORIGIN, Slot, printf('%02d:%02d', CAST(floor(Slot * 30 / 60) AS INTEGER),
        count(*) AS flights, avg(Is_Delayed) AS Delay_Rate
 FROM s GROUP BY ALL
 """
+
+# Reference SQL (DuckDB): morning-to-evening delay correlation per origin over days with both.
+DELAY_PROPAGATION_BY_ORIGIN_SQL = f"""
+WITH s AS ({CLEAN_FLIGHTS_STRICT_SQL}),
+d AS (
+  SELECT ORIGIN, FL_DATE,
+         count(*) FILTER (WHERE DepHour < 12) AS mn, avg(CASE WHEN DepHour < 12 THEN Is_Delayed END) AS x,
+         count(*) FILTER (WHERE DepHour >= 15) AS en, avg(CASE WHEN DepHour >= 15 THEN Is_Delayed END) AS y
+  FROM s GROUP BY ORIGIN, FL_DATE
+),
+t AS (
+  SELECT ORIGIN, count(*) AS days, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(y * y) AS syy, sum(x * y) AS sxy
+  FROM d WHERE mn > 0 AND en > 0 GROUP BY ORIGIN
+)
+SELECT ORIGIN, days, sx / days AS morning_delay_rate, sy / days AS evening_delay_rate,
+       CASE WHEN days * sxx - sx * sx > 1e-12 AND days * syy - sy * sy > 1e-12
+            THEN (days * sxy - sx * sy) / sqrt((days * sxx - sx * sx) * (days * syy - sy * sy)) END AS correlation
+FROM t
+"""

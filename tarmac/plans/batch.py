@@ -282,3 +282,8 @@ def bank_congestion_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay rate per origin and 30-minute scheduled departure slot over strict clean flights."""
     clean = cleaning.clean(_flights(spark, data_dir), "strict", keep=("CRS_DEP_TIME",))
     return operations.bank_congestion_by_origin(clean)
+
+
+def delay_propagation_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin, the day-by-day correlation of morning and evening delay rates."""
+    return operations.delay_propagation_by_origin(_strict(spark, data_dir))

@@ -62,6 +62,7 @@ CASES = {
     "cancellation_rate_by_code": (batch.cancellation_rate_by_code, operations.CANCELLATION_RATE_BY_CODE_SQL),
     "late_delivery_report": (batch.late_delivery_report, operations.LATE_DELIVERY_REPORT_SQL),
     "bank_congestion_by_origin": (batch.bank_congestion_by_origin, operations.BANK_CONGESTION_BY_ORIGIN_SQL),
+    "delay_propagation_by_origin": (batch.delay_propagation_by_origin, operations.DELAY_PROPAGATION_BY_ORIGIN_SQL),
     "stream_delay_rate_by_airline": (streams.stream_delay_rate_by_airline, flight_streams.AIRLINE_DELAY_SQL),
     "stream_daily_origin_delay": (streams.stream_daily_origin_delay, flight_streams.DAILY_ORIGIN_DELAY_SQL),
 }
