@@ -133,3 +133,25 @@ def exploratory_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_sweep_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workload timings on 10%, 50% and 100% samples of operated flights."""
     return scale_sweep(tables.read_flights(spark, data_dir))
+
+
+def _exploratory_reports_sql() -> str:
+    from tarmac.operators import reports as R
+
+    parts = [
+        ("delay_by_weekday", "CAST(Day_Num AS VARCHAR) || ' ' || Day_Of_Week", "CAST(NULL AS BIGINT)",
+         R.DELAY_BY_WEEKDAY_SQL),
+        ("worst_routes", "Route", "Total_Flights", R.WORST_ROUTES_SQL),
+        ("delay_by_distance_fine", "Distance_Bin", "Total_Flights", R.DELAY_BY_DISTANCE_FINE_SQL),
+        ("worst_origins", "ORIGIN", "Total_Flights", R.WORST_ORIGINS_SQL),
+        ("delay_by_airline", "AIRLINE", "Total_Flights", R.DELAY_BY_AIRLINE_SQL),
+        ("delay_by_hour", "CAST(DepHour AS VARCHAR)", "Total_Flights", R.DELAY_BY_HOUR_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, {key} AS key, {total} AS Total_Flights, Delay_Rate FROM ({sql}) r{i}"
+        for i, (name, key, total, sql) in enumerate(parts)
+    )
+
+
+# Reference SQL (DuckDB): the analysis job's six delay reports as one long table.
+EXPLORATORY_REPORTS_SQL = _exploratory_reports_sql()

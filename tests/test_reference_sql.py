@@ -8,7 +8,7 @@ import pytest
 
 from conftest import rows_of
 from tarmac.operators import cleaning, evaluation, features, operations, records, reports, sampling
-from tarmac.plans import batch, modeling, streams
+from tarmac.plans import batch, jobs, modeling, streams
 from tarmac.streaming import flight_streams
 
 CASES = {
@@ -63,6 +63,7 @@ CASES = {
     "late_delivery_report": (batch.late_delivery_report, operations.LATE_DELIVERY_REPORT_SQL),
     "bank_congestion_by_origin": (batch.bank_congestion_by_origin, operations.BANK_CONGESTION_BY_ORIGIN_SQL),
     "delay_propagation_by_origin": (batch.delay_propagation_by_origin, operations.DELAY_PROPAGATION_BY_ORIGIN_SQL),
+    "exploratory_reports": (jobs.exploratory_reports, jobs.EXPLORATORY_REPORTS_SQL),
     "stream_delay_rate_by_airline": (streams.stream_delay_rate_by_airline, flight_streams.AIRLINE_DELAY_SQL),
     "stream_daily_origin_delay": (streams.stream_daily_origin_delay, flight_streams.DAILY_ORIGIN_DELAY_SQL),
 }
