@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators import cleaning, records
+from tarmac.sources.tables import FLIGHT_TYPES
 from tarmac.streaming import commits
 
 LATEST_COLUMNS = (
@@ -35,6 +36,11 @@ LATEST_COLUMNS = (
     "CANCELLED", "DIVERTED", "CRS_ELAPSED_TIME", "DISTANCE", "LOADED_AT",
 )
 
+# Schemas of the stored tables, for reading them before any batch is committed.
+LATEST_SCHEMA = ", ".join(f"{c} {FLIGHT_TYPES[c]}" for c in LATEST_COLUMNS)
+AIRLINE_COUNTS_SCHEMA = "AIRLINE string, flights bigint, delayed bigint"
+DAILY_COUNTS_SCHEMA = "FL_DATE date, ORIGIN string, flights bigint, delayed bigint"
+
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -92,7 +98,7 @@ def _resolve_latest(rows: DataFrame) -> DataFrame:
 
 def read_latest_flights(spark: SparkSession, table: str) -> DataFrame:
     """The stored table: per FLIGHT_ID the committed row with the greatest LOADED_AT."""
-    return _resolve_latest(commits.read_committed(spark, table))
+    return _resolve_latest(commits.read_committed(spark, table, LATEST_SCHEMA))
 
 
 def compact_latest_flights(spark: SparkSession, table: str) -> int | None:
@@ -119,8 +125,8 @@ def _start_running(stream: DataFrame, keys, table: str, checkpoint: str, availab
     return _start(_running_counts(stream, keys), sink, checkpoint, available_now, "update")
 
 
-def _read_running(spark: SparkSession, table: str, keys) -> DataFrame:
-    rows = commits.read_committed(spark, table)
+def _read_running(spark: SparkSession, table: str, keys, schema: str) -> DataFrame:
+    rows = commits.read_committed(spark, table, schema)
     return records.latest_by(rows, keys, "batch_id").drop("batch_id")
 
 
@@ -137,7 +143,7 @@ def start_airline_delay(stream: DataFrame, table: str, checkpoint: str,
 
 def read_airline_delay(spark: SparkSession, table: str) -> DataFrame:
     """Current per-airline totals: AIRLINE, Total_Flights, Delay_Rate."""
-    cur = _read_running(spark, table, ["AIRLINE"])
+    cur = _read_running(spark, table, ["AIRLINE"], AIRLINE_COUNTS_SCHEMA)
     return cur.select(
         "AIRLINE",
         F.col("flights").alias("Total_Flights"),
@@ -153,7 +159,7 @@ def start_daily_origin_delay(stream: DataFrame, table: str, checkpoint: str,
 
 def read_daily_origin_delay(spark: SparkSession, table: str) -> DataFrame:
     """Current per-day, per-origin totals: FL_DATE, ORIGIN, flights, delayed, Delay_Rate."""
-    cur = _read_running(spark, table, ["FL_DATE", "ORIGIN"])
+    cur = _read_running(spark, table, ["FL_DATE", "ORIGIN"], DAILY_COUNTS_SCHEMA)
     return cur.select(
         "FL_DATE", "ORIGIN", "flights", "delayed",
         (F.col("delayed") / F.col("flights")).alias("Delay_Rate"),

@@ -88,3 +88,11 @@ def test_daily_origin_counts_late_rows(spark, sf001, tmp_path):
     ).withColumn("Delay_Rate", F.col("delayed") / F.col("flights"))
     assert rows_of(got.collect()) == rows_of(expected.collect())
     assert os.path.isdir(ckpt)
+
+
+def test_reading_before_any_batch(spark, tmp_path):
+    table = str(tmp_path / "empty")
+    assert S.read_latest_flights(spark, table).count() == 0
+    assert S.read_latest_flights(spark, table).columns == list(S.LATEST_COLUMNS)
+    assert S.read_airline_delay(spark, table).columns == ["AIRLINE", "Total_Flights", "Delay_Rate"]
+    assert S.read_daily_origin_delay(spark, table).count() == 0
