@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.llm import decontamination
+from tarmac.llm import decontamination, near_duplicates
 from tarmac.sources.tables import read_table
 
 
@@ -19,3 +20,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold ten-word passages of benchmark items, and of which items."""
     return decontamination.contamination_report(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing nine tenths of their three-word shingles."""
+    return near_duplicates.near_duplicates(
+        read_table(spark, data_dir, "documents"), near_duplicates.Similarity(3, Fraction(9, 10)))
