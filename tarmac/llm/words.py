@@ -65,6 +65,16 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def hashes_so_far(buffer: np.ndarray, at: np.ndarray, is_word: np.ndarray) -> np.ndarray:
+    """For each position in ``at``, a hash of the bytes of the word that runs up to it (A-Z as a-z)."""
+    power, inverse = _power_tables(len(buffer) + 1)
+    sums = np.zeros(len(buffer) + 1, np.uint64)
+    np.cumsum(_VALUES[buffer] * power[:len(buffer)], out=sums[1:])
+    starts = np.where(is_word[buffer], 0, np.arange(1, len(buffer) + 1))
+    starts = np.concatenate([[0], np.maximum.accumulate(starts)])[at]
+    return mix((sums[at] - sums[starts]) * inverse[starts])
+
+
 class WordBatch:
     """The words of several texts: where they stand, and which text has which."""
 
