@@ -28,7 +28,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import smallest_reachable
@@ -145,26 +145,51 @@ def _fragments(docs: DataFrame, id_column: str, wanted: DataFrame, n: int) -> Da
                 for i, grams in zip(ids[lo:hi], shingle_sets(WordBatch(texts[lo:hi], SPACED), n)):
                     edges = np.searchsorted(grams >> np.uint64(48), np.arange(COUNTED_FRAGMENTS + 1)
                                             * (65536 // COUNTED_FRAGMENTS))
-                    rows += [(i, f, grams[a:b].view(np.int64))
-                             for f, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+                    rows += [(i, f, parity_sketch(grams[a:b]), grams[a:b].view(np.int64))
+                             for f, (a, b) in enumerate(zip(edges[:-1], edges[1:]))]
+                longs = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.list_(pa.int64())))]
-                    if rows else [pa.array([], t) for t in (pa.int64(), pa.int32(), pa.list_(pa.int64()))],
-                    names=["id", "fragment", "grams"])
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), longs, longs))],
+                    names=["id", "fragment", "sketch", "grams"])
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     return texts.join(wanted, "id", "left_semi").mapInArrow(
-        run, "id long, fragment int, grams array<long>")
+        run, "id long, fragment int, sketch array<long>, grams array<long>")
 
 
-def _linked(pairs: DataFrame, fragments: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs (a, b, size_a, size_b) that reach the similarity: partial overlaps, summed per pair."""
-    of = lambda side: fragments.select(F.col("id").alias(side), "fragment", F.col("grams").alias(f"grams_{side}"))
-    partial = pairs.join(of("a"), "a").join(of("b"), ["b", "fragment"]).select(
-        "a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
-    return partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("overlap").alias("overlap")).where(
-        F.col("overlap") * like.least.denominator
-        >= (F.col("size_a") + F.col("size_b") - F.col("overlap")) * like.least.numerator).select("a", "b")
+def _different(a: str, b: str) -> str:
+    """SQL for the number of bits in which two sketches differ."""
+    return f"aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, id_column: str, like: Similarity) -> DataFrame:
+    """The pairs (a, b, size_a, size_b) that reach the similarity: partial overlaps, summed per pair.
+
+    The sketches of the fragments are summed up first. They are small, and leave few pairs
+    whose n-grams have to meet.
+    """
+    key = ["a", "b", "size_a", "size_b"]
+
+    def meet(pairs: DataFrame, what: str) -> DataFrame:
+        """The pairs with a column of both sides' fragments."""
+        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        fragments = saved(_fragments(docs, id_column, wanted, like.n).select("id", "fragment", what), what) \
+            .dropDuplicates(["id", "fragment"])
+        a, b = (fragments.withColumnsRenamed({"id": side, what: f"{what}_{side}"}) for side in "ab")
+        return pairs.join(a, "a").join(b, ["b", "fragment"])
+
+    apart = meet(pairs, "sketch").groupBy(key).agg(F.sum(F.expr(_different("sketch_a", "sketch_b"))).alias("apart"))
+    pairs = saved(apart.where(_within("apart", "size_a", "size_b", like)).select(key), "pairs")
+    overlap = meet(pairs, "grams").groupBy(key).agg(
+        F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("overlap"))
+    return overlap.where(F.col("overlap") * like.least.denominator
+                         >= (F.col("size_a") + F.col("size_b") - F.col("overlap")) * like.least.numerator).select("a", "b")
+
+
+def _within(different: str, size_a: str, size_b: str, like: Similarity) -> str:
+    """SQL for whether two linked sets of these sizes can differ in so many n-grams."""
+    part = like.least
+    return f"{different} * {part.numerator} <= least({size_a}, {size_b}) * {part.denominator - part.numerator}"
 
 
 def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column: str = "doc_id") -> DataFrame:
@@ -176,20 +201,18 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
     reps = classes.select(F.col("rep").alias("id"), "size", "sketch")
 
     rows = sets.join(reps.select("id"), "id", "left_semi").select("id", F.explode("keys").alias("key"))
-    shared = rows.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
-    met = saved(rows.join(shared.drop("last"), "key"), "met").join(reps, "id")
+    same_key = Window.partitionBy("key")
+    met = rows.withColumn("centre", F.min("id").over(same_key)).withColumn("last", F.max("id").over(same_key))
+    met = saved(met.where("centre < last").drop("last"), "met").join(reps, "id")
 
-    bits = "aggregate(zip_with(sketch, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
     part = like.least
     close = (f"least(size, size_b) * {part.denominator} >= greatest(size, size_b) * {part.numerator} and "
-             f"{bits} * {part.numerator} <= least(size, size_b) * {part.denominator - part.numerator}")
+             + _within(_different("sketch", "sketch_b"), "size", "size_b", like))
     other = reps.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
 
     def compared(pairs: DataFrame) -> DataFrame:
         pairs = saved(pairs.select(F.col("id").alias("a"), "b", F.col("size").alias("size_a"), "size_b").distinct(), "pairs")
-        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        return _linked(pairs, saved(_fragments(docs, id_column, wanted, like.n), "fragments").dropDuplicates(
-            ["id", "fragment"]), like)
+        return _linked(pairs, docs, id_column, like)
 
     to_centre = met.where("id <> centre").select("id", "size", "sketch", F.col("centre").alias("b")).distinct()
     links = saved(compared(to_centre.join(other, "b").where(close)), "links")
