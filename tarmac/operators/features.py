@@ -90,7 +90,9 @@ def feature_pipeline(cats=CATEGORIES, nums=NUMS_A, encode: str = "onehot", split
     ``encode`` is ``onehot`` (vectors) or ``index`` (category indexes used
     directly, carrying nominal metadata for tree models). ``splits`` adds a
     ``TimeBin`` after the numeric columns; ``extra`` appends more numeric
-    columns; ``scale`` min-max scales every slot.
+    columns; ``scale`` min-max scales every slot. One-hot slots already run
+    from 0 to 1, so only the numeric columns pass through the scaler, and the
+    feature vector stays sparse.
     """
     stages = [category_labels(cats), index_categories(cats)]
     if encode == "onehot":
@@ -100,15 +102,18 @@ def feature_pipeline(cats=CATEGORIES, nums=NUMS_A, encode: str = "onehot", split
         cat_cols = [f"{c}_idx" for c in cats]
     else:
         raise ValueError(f"unknown encoding {encode!r}")
-    cols = cat_cols + list(nums)
+    numeric = list(nums)
     if splits is not None:
         stages.append(time_bins(splits))
-        cols.append("TimeBin")
-    cols += list(extra)
+        numeric.append("TimeBin")
+    numeric += list(extra)
     if scale:
-        stages += [assemble(cols, "raw_features"), scale_min_max("raw_features", "features")]
+        to_scale = numeric if encode == "onehot" else cat_cols + numeric
+        stages += [assemble(to_scale, "raw_features"), scale_min_max("raw_features", "scaled")]
+        cols = (cat_cols if encode == "onehot" else []) + ["scaled"]
     else:
-        stages.append(assemble(cols, "features"))
+        cols = cat_cols + numeric
+    stages.append(assemble(cols, "features"))
     return stages
 
 

@@ -29,6 +29,8 @@ from tarmac.sources.workspace import checkpoint_root
 LABEL = "Is_Delayed"
 KEY = "FLIGHT_ID"
 SEED = 42
+#: Partitions that training rows are dealt to.
+TRAINING_PARTITIONS = 32
 
 
 def random_forest(trees: int = 20, depth: int = 5, seed: int = SEED, max_bins: int = 32):
@@ -54,18 +56,15 @@ def has_probability(estimator) -> bool:
     return not isinstance(estimator, LinearSVC)
 
 
-def spread(df: DataFrame, key: str = KEY) -> DataFrame:
-    """Hash-partition training rows over at least the cluster's default parallelism.
+def spread(df: DataFrame, key: str = KEY, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Training rows in a fixed number of partitions, each in a fixed order.
 
-    Iterative learners make one pass per iteration over every partition; a
-    small table read from one file would otherwise train on a single core.
-    Partitioning by the key keeps the assignment deterministic.
+    Bagging and split sampling draw by partition and row position, so the same
+    rows and seed give the same model however the input was laid out and on any
+    cluster. Raise ``partitions`` for training sets of many gigabytes; another
+    number can give another, equally good model.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
+    return df.repartition(partitions, key).sortWithinPartitions(key, F.xxhash64(*df.columns))
 
 
 def fit(stages, estimator, train: DataFrame, params=None) -> PipelineModel:

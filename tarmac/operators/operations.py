@@ -32,7 +32,8 @@ CANCELLATION_CODES = ("A", "B", "C", "D")
 
 def delay_cause_minutes(latest: DataFrame) -> DataFrame:
     """Per carrier code and flight month: flights 15+ minutes late and their delay minutes by cause."""
-    late = latest.filter(C.operated() & (F.col("ARR_DELAY") >= 15))
+    # NaN sorts above every number, so it has to be excluded by name.
+    late = latest.filter(C.operated() & (F.col("ARR_DELAY") >= 15) & ~F.isnan("ARR_DELAY"))
     aggs = [F.count(F.lit(1)).alias("late_flights")]
     for col, name in DELAY_CAUSES:
         aggs.append(F.sum(col).cast("double").alias(f"{name}_minutes"))
@@ -69,9 +70,14 @@ def taxi_out_by_origin_hour(latest: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def late_delivery_report(latest: DataFrame, usual_days: int = 31) -> DataFrame:
-    """Per carrier code and delivery month: records, those delivered more than ``usual_days``
-    after the end of the flight's month, and the longest such lag in days."""
+def late_delivery_report(records: DataFrame, usual_days: int = 31) -> DataFrame:
+    """Per carrier code and delivery month: flights first delivered then, those delivered more than
+    ``usual_days`` after the end of the flight's month, and the longest such lag in days.
+
+    ``records`` are all deliveries. A later revision of a flight doesn't make its delivery late.
+    """
+    latest = records.groupBy("FLIGHT_ID").agg(
+        F.min_by(F.struct("AIRLINE_CODE", "FL_DATE", "LOADED_AT"), "LOADED_AT").alias("first")).select("first.*")
     lag = F.datediff(F.to_date("LOADED_AT"), F.last_day("FL_DATE"))
     rows = latest.filter(F.col("FL_DATE").isNotNull()).withColumn("_lag", lag)
     return rows.groupBy(
@@ -149,28 +155,20 @@ def delay_propagation_by_origin(clean_rows: DataFrame, morning_before: int = 12,
         F.count_if(evening).alias("_en"),
         F.avg(F.when(evening, F.col("Is_Delayed"))).alias("y"),
     ).filter((F.col("_mn") > 0) & (F.col("_en") > 0))
-    sums = days.groupBy("ORIGIN").agg(
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    return days.groupBy("ORIGIN").agg(
         F.count(F.lit(1)).alias("days"),
-        F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("y") * F.col("y")).alias("syy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-    )
-    n = F.col("days")
-    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
-    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
-    return sums.select(
-        "ORIGIN", "days",
-        (F.col("sx") / n).alias("morning_delay_rate"),
-        (F.col("sy") / n).alias("evening_delay_rate"),
-        F.when((vx > 1e-12) & (vy > 1e-12), cov / F.sqrt(vx * vy)).alias("correlation"),
+        F.avg("x").alias("morning_delay_rate"),
+        F.avg("y").alias("evening_delay_rate"),
+        # The built-in correlation divides by zero when a rate is constant.
+        F.when(varies, F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))).alias("correlation"),
     )
 
 
 # Reference SQL (DuckDB): delay minutes by cause per carrier and month.
 DELAY_CAUSE_MINUTES_SQL = f"""
 WITH late AS (SELECT * FROM ({LATEST_FLIGHT_RECORDS_SQL}) l
-              WHERE CANCELLED = 0 AND DIVERTED = 0 AND ARR_DELAY >= 15),
+              WHERE CANCELLED = 0 AND DIVERTED = 0 AND ARR_DELAY >= 15 AND NOT isnan(ARR_DELAY)),
 agg AS (
   SELECT AIRLINE_CODE, CAST(year(FL_DATE) AS INTEGER) AS Year, CAST(month(FL_DATE) AS INTEGER) AS Month,
          count(*) AS late_flights,
@@ -207,10 +205,10 @@ FROM ({LATEST_FLIGHT_RECORDS_SQL}) l WHERE CANCELLED IS NOT NULL GROUP BY ALL
 """
 
 # Reference SQL (DuckDB): records delivered late per carrier and delivery month.
-LATE_DELIVERY_REPORT_SQL = f"""
+LATE_DELIVERY_REPORT_SQL = """
 WITH l AS (
   SELECT *, date_diff('day', last_day(FL_DATE), CAST(LOADED_AT AS DATE)) AS lag
-  FROM ({LATEST_FLIGHT_RECORDS_SQL}) x WHERE FL_DATE IS NOT NULL
+  FROM (SELECT DISTINCT ON (FLIGHT_ID) * FROM flights ORDER BY FLIGHT_ID, LOADED_AT) x WHERE FL_DATE IS NOT NULL
 )
 SELECT AIRLINE_CODE, CAST(year(LOADED_AT) AS INTEGER) AS Load_Year, CAST(month(LOADED_AT) AS INTEGER) AS Load_Month,
        count(*) AS records, count(*) FILTER (WHERE lag > 31) AS late_records,
@@ -239,13 +237,8 @@ d AS (
          count(*) FILTER (WHERE DepHour < 12) AS mn, avg(CASE WHEN DepHour < 12 THEN Is_Delayed END) AS x,
          count(*) FILTER (WHERE DepHour >= 15) AS en, avg(CASE WHEN DepHour >= 15 THEN Is_Delayed END) AS y
   FROM s GROUP BY ORIGIN, FL_DATE
-),
-t AS (
-  SELECT ORIGIN, count(*) AS days, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(y * y) AS syy, sum(x * y) AS sxy
-  FROM d WHERE mn > 0 AND en > 0 GROUP BY ORIGIN
 )
-SELECT ORIGIN, days, sx / days AS morning_delay_rate, sy / days AS evening_delay_rate,
-       CASE WHEN days * sxx - sx * sx > 1e-12 AND days * syy - sy * sy > 1e-12
-            THEN (days * sxy - sx * sy) / sqrt((days * sxx - sx * sx) * (days * syy - sy * sy)) END AS correlation
-FROM t
+SELECT ORIGIN, count(*) AS days, avg(x) AS morning_delay_rate, avg(y) AS evening_delay_rate,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+FROM d WHERE mn > 0 AND en > 0 GROUP BY ORIGIN
 """

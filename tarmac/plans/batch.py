@@ -268,8 +268,8 @@ def taxi_out_by_origin_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records delivered after the usual window, per carrier and delivery month."""
-    return operations.late_delivery_report(_latest(spark, data_dir))
+    """Flights first delivered after the usual window, per carrier and delivery month."""
+    return operations.late_delivery_report(_flights(spark, data_dir))
 
 
 def route_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,12 @@ from tarmac.operators.joins import fits_broadcast
 
 # Quote-aware CSV field: a closed quoted field, an unterminated quoted field
 # running to the end of the line, or an unquoted run without commas. The
-# look-behind anchors every field at the line start or just after a comma.
-CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|"(?:[^"]|"")*$|[^,]*)'
+# look-behind anchors every field at the line start or just after a comma. The
+# possessive repeats never backtrack, so a field of any length needs no stack.
+CSV_FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|"[^"]*+(?:""[^"]*+)*+$|[^,]*)'
+
+# Numbers as the feed writes them; a cast alone would also take 1d or 0x1p3.
+NUMBER_PATTERN = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 
 # Typed output of a delivery line: (column, type).
 DELIVERY_FIELDS = (
@@ -92,7 +96,7 @@ def _typed(value: Column, dtype: str) -> Column:
         return F.try_to_date(value, "yyyy-MM-dd")
     if dtype == "string":
         return value
-    return value.try_cast(dtype)
+    return F.when(value.rlike(NUMBER_PATTERN), value.try_cast(dtype))
 
 
 def _header_table(lines: DataFrame) -> DataFrame:

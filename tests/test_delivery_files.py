@@ -8,6 +8,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.sources import delivery_files as D
 from tarmac.sources import tables
@@ -158,3 +159,13 @@ def test_salted_header_join_matches_broadcast(spark, sf0001):
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan
     assert sorted(salted.collect()) == sorted(broadcast.collect())
+
+
+def test_long_quoted_fields_and_strict_numbers(spark):
+    long = 'x,""' * 25_000
+    rows = spark.createDataFrame([(f'a,"{long}",b',), (f'a,"{long}',)], "LINE string")
+    closed, cut = (r[0] for r in rows.select(D.split_csv_line(F.col("LINE"))).collect())
+    assert closed == ["a", long.replace('""', '"'), "b"] and cut == ["a", long.replace('""', '"')]
+    numbers = spark.createDataFrame([(v,) for v in ("1d", "1.5f", "0x1p3", "-0.0", "12", "1e2", "NA", "")], "v string")
+    typed = [r[0] for r in numbers.select(D._typed(F.col("v"), "double")).collect()]
+    assert typed == [None, None, None, 0.0, 12.0, 100.0, None, None]

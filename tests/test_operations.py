@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+from tarmac.operators import operations
 from tarmac.plans import batch
 
 
@@ -44,3 +45,25 @@ def test_route_quartiles_bracket_exact(spark, sf001):
         assert r["flights"] == len(values)
         for p, name in ((0.25, "p25_delay"), (0.5, "median_delay"), (0.75, "p75_delay")):
             assert r[name] == values[max(1, math.ceil(p * len(values))) - 1]
+
+
+def test_revisions_nan_delays_and_constant_rates(spark):
+    from datetime import date, datetime
+
+    month = date(2023, 1, 10)
+    records = spark.createDataFrame(
+        [(1, "AA", month, datetime(2023, 2, 5)), (1, "AA", month, datetime(2023, 9, 1)), (2, "AA", month, datetime(2023, 6, 1))],
+        "FLIGHT_ID long, AIRLINE_CODE string, FL_DATE date, LOADED_AT timestamp")
+    report = {r.Load_Month: (r.records, r.late_records) for r in operations.late_delivery_report(records).collect()}
+    assert report == {2: (1, 0), 6: (1, 1)}
+
+    causes = ", ".join(f"{c} double" for c, _ in operations.DELAY_CAUSES)
+    flights = spark.createDataFrame(
+        [("AA", month, 0.0, 0.0, delay, 20.0, None, None, None, None) for delay in (float("nan"), 20.0)],
+        f"AIRLINE_CODE string, FL_DATE date, CANCELLED double, DIVERTED double, ARR_DELAY double, {causes}")
+    assert operations.delay_cause_minutes(flights).first().late_flights == 1
+
+    days = spark.range(40).crossJoin(spark.range(39).withColumnRenamed("id", "n")).selectExpr(
+        "'X' ORIGIN", "date_add(date'2023-01-01', cast(id as int)) FL_DATE", "int(n > 0) Is_Delayed", "9 DepHour")
+    evening = days.selectExpr("ORIGIN", "FL_DATE", "int(dayofmonth(FL_DATE) % 2 = 0) Is_Delayed", "18 DepHour")
+    assert operations.delay_propagation_by_origin(days.union(evening)).first().correlation is None
