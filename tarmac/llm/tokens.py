@@ -10,6 +10,7 @@ white space) are tokenized whole.
 from __future__ import annotations
 
 import functools
+import os
 import re
 
 import numpy as np
@@ -26,6 +27,8 @@ class PieceTokenizer:
     """Encodes texts like ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
     def __init__(self, path: str, cached_pieces: int = CACHED_PIECES):
+        # Spark gives every core its own task; threads here would only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)

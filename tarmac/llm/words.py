@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
 _HASH_BYTES = 1 << 20
 _ROOT = np.uint64(0x9E3779B97F4A7C15 | 1)
 _ROOT_INVERSE = np.uint64(pow(int(_ROOT), -1, 1 << 64))
