@@ -25,8 +25,6 @@ WINDOW = 10
 #: Words of items held by one automaton (about 400 bytes each in a worker).
 AUTOMATON_WORDS = 200_000
 
-_FOUND = "hit_from array<long>, hit_to array<long>, found_items array<string>"
-
 
 class SuffixAutomaton:
     """All substrings of several word sequences, each ending in a state."""
@@ -167,16 +165,17 @@ def _merged(spans):
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                   most_words: int = AUTOMATON_WORDS) -> DataFrame:
+                   most_words: int = AUTOMATON_WORDS, finish=None, schema=None) -> DataFrame:
     """``docs`` with ``hit_from``, ``hit_to`` (word ranges, ends excluded), ``found_items`` and ``n_words``.
 
     ``docs`` needs a ``text`` column; columns of it with these four names are replaced.
-    A benchmark beyond ``most_words`` words is matched by several automata in turn.
+    A benchmark beyond ``most_words`` words is matched by several automata in turn. ``finish``
+    turns the found batches into ones of ``schema`` within the same task.
     """
     docs = docs.drop("hit_from", "hit_to", "found_items", "n_words")
     out = docs.selectExpr("*", "cast(array() as array<long>) hit_from", "cast(array() as array<long>) hit_to",
                           "cast(array() as array<string>) found_items", "0L n_words")
-    schema = out.schema
+    found_schema = out.schema
     matchers = [docs.sparkSession.sparkContext.broadcast(m) for m in _matchers(benchmark, window, most_words)]
 
     def run(batches, shared):
@@ -200,9 +199,12 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                 [*kept, *(pa.array(v, batch.schema.field(n).type) for n, v in new.items())],
                 names=[*(n for n in batch.schema.names if n not in new), *new])
 
-    for shared in matchers or [None]:
-        out = out.mapInArrow(lambda batches, shared=shared: run(batches, shared), schema)
-    return out
+    *first, last = matchers or [None]
+    for shared in first:
+        out = out.mapInArrow(lambda batches, shared=shared: run(batches, shared), found_schema)
+    if finish:
+        return out.mapInArrow(lambda batches: finish(run(batches, last)), schema)
+    return out.mapInArrow(lambda batches: run(batches, last), found_schema)
 
 
 _WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -229,7 +231,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     # Renamed meanwhile, so that no column of docs can clash with those of the search.
     names = {c: "text" if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)}
     plain = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items()))
-    found, columns = find_benchmark(plain, benchmark, window), list(names.values())
+    columns = list(names.values())
 
     def cut(batches):
         for batch in batches:
@@ -245,7 +247,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                 batch = batch.set_column(batch.schema.get_field_index("text"), "text", text)
             yield batch.select(columns).filter(pa.array(keep, pa.bool_()))
 
-    return found.mapInArrow(cut, plain.schema).select(*(F.col(n).alias(c) for c, n in names.items()))
+    return find_benchmark(plain, benchmark, window, finish=cut, schema=plain.schema).select(*(F.col(n).alias(c) for c, n in names.items()))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

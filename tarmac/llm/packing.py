@@ -35,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, sequence: int = S
         encoder = piece_tokenizer(tokenizer)
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for lo, hi in slices(texts):
+            for lo, hi in slices(texts, 1 << 20):
                 ids, offsets = encoder.encode(texts[lo:hi])
                 rows, parts = [], []
                 for i in range(hi - lo):
