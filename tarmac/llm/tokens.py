@@ -19,7 +19,7 @@ from tarmac.llm.words import WordBatch, byte_class, mix, range_hashes
 
 _PIECE = byte_class(separators=b" \t\n\r")
 _VALUES = mix(np.arange(1001, 1257, dtype=np.uint64))
-_WHOLE = re.compile("<\\||[\x0b\x0c\x1c-\x1f\x85\xa0 ᠎ -‏    　﻿]")
+_WHOLE = re.compile("<\\||[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028\u2029\u202f\u205f\u3000\ufeff]")
 CACHED_PIECES = 600_000
 
 
