@@ -138,11 +138,6 @@ def positive_score(probability: str | Column = "probability") -> Column:
     return vector_to_array(col(probability))[1]
 
 
-def element(c: str | Column, i: int) -> Column:
-    """0-based element of an array column; null for a null array."""
-    return F.get(col(c), i)
-
-
 def present(c: str | Column, dtype: str) -> Column:
     """True when a value is neither null nor, for floating types, NaN."""
     c = col(c)

@@ -19,10 +19,10 @@ from pyspark.ml.classification import (
     LinearSVC,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import positive_score
 from tarmac.operators import evaluation
 from tarmac.sources.workspace import checkpoint_root
 
@@ -78,24 +78,22 @@ def score(model: PipelineModel, df: DataFrame, margin: bool = False, key: str =
 
     Rows with a category never seen in training are dropped by the indexer.
     """
-    out = model.transform(df)
-    if margin:
-        s = vector_to_array(F.col("rawPrediction"))[1]
-        cut = 0.0
-    else:
-        s = vector_to_array(F.col("probability"))[1]
-        cut = 0.5
-    return out.select(
+    s = positive_score("rawPrediction" if margin else "probability")
+    cut = 0.0 if margin else 0.5
+    return model.transform(df).select(
         key, label, s.alias("score"),
         F.when(s > cut, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
     )
 
 
 def score_with_drops(model: PipelineModel, df: DataFrame, margin: bool = False):
-    """Scored rows, plus how many input rows were dropped for unseen categories."""
-    scored = score(model, df, margin)
-    counts = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return scored, counts - scored.count()
+    """Scored rows, plus how many input rows were dropped for unseen categories.
+
+    The scored rows are checkpointed, so counting them doesn't score them again.
+    """
+    checkpoint_root(df.sparkSession)
+    scored = score(model, df, margin).checkpoint(eager=True)
+    return scored, df.count() - scored.count()
 
 
 def train_and_score(train: DataFrame, test: DataFrame, stages, estimator) -> DataFrame:

@@ -38,7 +38,7 @@ def delay_rate(df: DataFrame, by, more_than: int | None = None, top: int | None
     if more_than is not None:
         out = out.filter(F.col(TOTAL) > more_than)
     if top is not None:
-        out = out.orderBy(F.col(DELAY_RATE).desc(), *[F.col(n).asc() for n in names]).limit(top)
+        out = top_k(out, DELAY_RATE, top, names)
     if not with_total:
         out = out.drop(TOTAL)
     return out

@@ -174,7 +174,7 @@ def balanced_split(df: DataFrame, label: str = LABEL, seed: int = 42, weights=(0
     """Split by flight first, then rebalance the train side only; test keeps the natural mix."""
     train, test = train_and_test(df, weights, seed, key)
     balanced = downsample(train, label, seed, key, **downsample_args)
-    return balanced.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    return combine(balanced.withColumn("split", F.lit("train")), test.withColumn("split", F.lit("test")))
 
 
 def combine(a: DataFrame, b: DataFrame) -> DataFrame:

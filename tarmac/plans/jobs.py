@@ -28,31 +28,39 @@ REPORTS = ("delay_by_weekday", "worst_routes", "delay_by_distance_fine", "worst_
            "delay_by_airline", "delay_by_hour")
 
 
+def summarize(clean: DataFrame) -> dict:
+    """The six delay reports and the index of every category, each a small checkpointed table."""
+    checkpoint_root(clean.sparkSession)
+    out = {
+        "delay_by_weekday": reports.delay_by_weekday(clean),
+        "worst_routes": reports.worst_routes(clean),
+        "delay_by_distance_fine": reports.delay_by_distance(clean, "fine"),
+        "worst_origins": reports.worst_origins(clean),
+        "delay_by_airline": reports.delay_by_airline(clean),
+        "delay_by_hour": reports.delay_by_hour(clean),
+        "category_index": features.category_index_table(clean),
+    }
+    return {k: v.checkpoint(eager=True) for k, v in out.items()}
+
+
 def analyze(raw: DataFrame) -> dict:
-    """Strict cleaning, the six delay reports and the encoding.
+    """Strict cleaning, the summaries and every flight's encoded categories.
 
-    The clean table is cached while the reports run and the encoder is
-    fitted, then released. Each report is a small aggregate, checkpointed so
-    it stays valid; the encoded rows are returned lazily (they are as large
-    as the clean table), for the caller to write or consume.
+    The clean table is cached while the summaries run and the encoder is
+    fitted, then released. The encoded rows are returned lazily (they are as
+    large as the clean table), for the caller to write or consume.
     """
-    checkpoint_root(raw.sparkSession)
     with materialized(cleaning.clean_strict(raw)) as clean:
-        out = {
-            "delay_by_weekday": reports.delay_by_weekday(clean),
-            "worst_routes": reports.worst_routes(clean),
-            "delay_by_distance_fine": reports.delay_by_distance(clean, "fine"),
-            "worst_origins": reports.worst_origins(clean),
-            "delay_by_airline": reports.delay_by_airline(clean),
-            "delay_by_hour": reports.delay_by_hour(clean),
-        }
-        out = {k: v.checkpoint(eager=True) for k, v in out.items()}
+        out = summarize(clean)
         out["encode_categories"] = features.encode_categories(clean)
     return out
 
 
 def reports_long(results: dict) -> DataFrame:
-    """The six delay reports as one long table: report, key, Total_Flights, Delay_Rate."""
+    """The summaries as one long table: report, key, Total_Flights, Delay_Rate, Category_Index.
+
+    The reports have no index; the categories (key: column and value) have no rate.
+    """
     keys = {
         "delay_by_weekday": F.concat_ws(" ", F.col("Day_Num").cast("string"), F.col("Day_Of_Week")),
         "worst_routes": F.col("Route"),
@@ -67,8 +75,12 @@ def reports_long(results: dict) -> DataFrame:
         total = F.col("Total_Flights") if "Total_Flights" in df.columns else F.lit(None).cast("bigint")
         parts.append(df.select(
             F.lit(name).alias("report"), keys[name].alias("key"), total.alias("Total_Flights"),
-            F.col("Delay_Rate"),
+            F.col("Delay_Rate"), F.lit(None).cast("double").alias("Category_Index"),
         ))
+    parts.append(results["category_index"].select(
+        F.lit("category_index").alias("report"), F.concat_ws(" ", "column_name", "category").alias("key"),
+        F.col("count").alias("Total_Flights"), F.lit(None).cast("double").alias("Delay_Rate"),
+        F.col("idx").alias("Category_Index")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -126,8 +138,9 @@ def merge_corrections(latest: DataFrame, corrections: DataFrame, out_dir: str) -
 
 # ---------------------------------------------------------------- registered entry points
 def exploratory_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysis job's six delay reports in one long table."""
-    return reports_long(analyze(tables.read_flights(spark, data_dir)))
+    """Six delay reports and the encoding of carriers and airports, in one long table."""
+    with materialized(cleaning.clean_strict(tables.read_flights(spark, data_dir))) as clean:
+        return reports_long(summarize(clean))
 
 
 def scale_sweep_timings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +161,12 @@ def _exploratory_reports_sql() -> str:
         ("delay_by_hour", "CAST(DepHour AS VARCHAR)", "Total_Flights", R.DELAY_BY_HOUR_SQL),
     ]
     return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS report, {key} AS key, {total} AS Total_Flights, Delay_Rate FROM ({sql}) r{i}"
+        f"SELECT '{name}' AS report, {key} AS key, {total} AS Total_Flights, Delay_Rate, "
+        f"CAST(NULL AS DOUBLE) AS Category_Index FROM ({sql}) r{i}"
         for i, (name, key, total, sql) in enumerate(parts)
-    )
+    ) + ("\nUNION ALL\nSELECT 'category_index', column_name || ' ' || category, count, NULL, idx "
+         f"FROM ({features.INDEX_CATEGORIES_SQL}) c")
 
 
-# Reference SQL (DuckDB): the analysis job's six delay reports as one long table.
+# Reference SQL (DuckDB): the analysis job's summaries as one long table.
 EXPLORATORY_REPORTS_SQL = _exploratory_reports_sql()

@@ -10,7 +10,9 @@ checkpointed once; every metric and curve is derived from them on Spark.
 
 from __future__ import annotations
 
+import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ from tarmac.operators import cleaning, evaluation, features, models, reports, sa
 from tarmac.sources import tables
 from tarmac.sources.workspace import checkpoint_root
 
+logger = logging.getLogger(__name__)
+
 ROUTE_CATS = ("AIRLINE", "ORIGIN", "DEST", "Route")
 
 
@@ -104,13 +108,24 @@ def train_factorization_machine(spark: SparkSession, data_dir: str) -> DataFrame
     return models.train_and_score(train, test, _fm_stages(), models.factorization_machine(0.1, 4, 100))
 
 
-def score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All strict clean flights scored by the indexed GBT fitted on the train rows."""
+def score_clean_flights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """All strict clean flights scored by the indexed GBT fitted on the train rows.
+
+    Also returns how many flights were dropped, because their carrier or an
+    airport of theirs does not occur in the train rows.
+    """
     clean = _clean(spark, data_dir, "strict")
     train, _ = sampling.train_and_test(clean)
     stages, bins = indexed_stages(train)
     model = models.fit(stages, models.gbt(20, 5, max_bins=bins), train)
-    return models.score(model, clean)
+    return models.score_with_drops(model, clean)
+
+
+def score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored flights; the number of flights that could not be scored is logged."""
+    scored, dropped = score_clean_flights(spark, data_dir)
+    logger.info("%d flights dropped for categories that the model has not seen", dropped)
+    return scored
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,23 +171,23 @@ def holdout_tune_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
-def _tune_refit_row(spark, train: DataFrame, test: DataFrame) -> DataFrame:
+def _tune_refit_row(stages, est, options: dict, train: DataFrame, test: DataFrame, fraction: float) -> DataFrame:
+    """The tuned values (``options`` lists those to try), with the AUC of the refitted model."""
+    spark = train.sparkSession
     checkpoint_root(spark)
-    est = models.gbt(20, 5)
-    grid = tuning.param_grid(est, maxDepth=[5, 8], maxIter=[20])
-    model, chosen = tuning.tune_then_refit(_calendar_stages(), est, grid, train)
-    scored = models.score(model, test).checkpoint(eager=True)
+    model, chosen = tuning.tune_then_refit(stages, est, tuning.param_grid(est, **options), train, fraction,
+                                           names=tuple(options))
+    scored = models.score(model, test, margin=not models.has_probability(est)).checkpoint(eager=True)
     auc = evaluation.roc_auc_exact(scored, []).first()["auc"]
-    return spark.createDataFrame(
-        [(int(chosen["maxDepth"]), int(chosen["maxIter"]), auc, scored.count())],
-        "best_depth int, best_iter int, test_auc double, test_rows bigint",
-    )
+    best = {TUNED_COLUMNS.get(name, name): value for name, value in chosen.items()}
+    return _row(spark, best | {"test_auc": auc, "test_rows": scored.count()})
 
 
 def tune_then_refit_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune depth on a 20% sample of the minimal train rows, refit on all, test."""
     train, test = _split(spark, data_dir, "minimal")
-    return _tune_refit_row(spark, train, test)
+    return _tune_refit_row(_calendar_stages(), models.gbt(20, 5), {"maxDepth": [5, 8], "maxIter": [20]},
+                           train, test, fraction=0.2)
 
 
 # ---------------------------------------------------------------- experiments
@@ -202,11 +217,14 @@ class Spec:
 
 @dataclass
 class ExperimentResult:
-    """The metrics row plus the reports derived from the scored test rows."""
+    """The metrics row, and reports on the scored test rows that are built when asked for."""
 
     metrics: DataFrame
     predictions: DataFrame | None = None
-    reports: dict = field(default_factory=dict)
+    reports: dict[str, Callable[[], DataFrame]] = field(default_factory=dict)
+
+    def report(self, name: str) -> DataFrame:
+        return self.reports[name]()
 
 
 def _estimator(name: str, args: dict, bins: int | None):
@@ -250,7 +268,7 @@ def _run(spark, spec: Spec, train: DataFrame, test: DataFrame) -> ExperimentResu
         return ExperimentResult(models.compare_models(train, test, stages, ests))
     est = _estimator(spec.model, dict(spec.model_args), bins)
     if spec.tune_fraction is not None:
-        return ExperimentResult(_tune_refit_row(spark, train, test))
+        return ExperimentResult(_tune_refit_row(stages, est, spec.grid or {}, train, test, spec.tune_fraction))
     started = time.perf_counter()
     grid = tuning.param_grid(est, **(spec.grid or {}))
     names = tuple((spec.grid or {}).keys())
@@ -276,16 +294,16 @@ def _run(spark, spec: Spec, train: DataFrame, test: DataFrame) -> ExperimentResu
     for n in names:
         out[n] = next(r[n] for r in rows if r["chosen"])
     rep = {
-        "confusion_matrix": evaluation.confusion_matrix(scored, []),
-        "roc_curve": evaluation.roc_curve(scored, []),
-        "pr_curve": evaluation.pr_curve(scored, []),
-        "class_weights": reports.class_weights(train),
+        "confusion_matrix": lambda: evaluation.confusion_matrix(scored, []),
+        "roc_curve": lambda: evaluation.roc_curve(scored, []),
+        "pr_curve": lambda: evaluation.pr_curve(scored, []),
+        "class_weights": lambda: reports.class_weights(train),
     }
     if spec.sweep_hi is not None:
         sweep = evaluation.threshold_sweep(scored, [], hi=spec.sweep_hi).checkpoint(eager=True)
         best = evaluation.best_threshold(sweep, []).first()
         out["best_threshold"], out["best_accuracy"] = best["threshold"], best["accuracy"]
-        rep["threshold_sweep"] = sweep
+        rep["threshold_sweep"] = lambda: sweep
     if spec.final_threshold is not None:
         at = evaluation.apply_threshold(scored, spec.final_threshold, []).first()
         out.update(tp=at["tp"], fp=at["fp"], fn=at["fn"], tn=at["tn"], accuracy_at_threshold=at["accuracy"])
@@ -297,8 +315,11 @@ _TYPES = {
     "accuracy_input": "double", "test_rows": "bigint", "scored_rows": "bigint", "seconds": "double",
     "best_threshold": "double", "best_accuracy": "double", "tp": "bigint", "fp": "bigint",
     "fn": "bigint", "tn": "bigint", "accuracy_at_threshold": "double", "stepSize": "double",
-    "maxDepth": "int", "maxIter": "int",
+    "maxDepth": "int", "maxIter": "int", "regParam": "double", "best_depth": "int", "best_iter": "int",
+    "best_step": "double", "test_auc": "double",
 }
+#: Output columns for tuned parameters.
+TUNED_COLUMNS = {"maxDepth": "best_depth", "maxIter": "best_iter", "stepSize": "best_step"}
 
 
 def _row(spark, values: dict) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tarmac.operators import features
+from tarmac.operators import features, tuning
 from tarmac.plans import modeling
 from tarmac.sources import tables
 
@@ -18,9 +18,9 @@ def test_cross_validated_experiment_laws(spark, sf001):
     assert m["scored_rows"] <= m["test_rows"]
     assert m["tp"] + m["fp"] + m["fn"] + m["tn"] == m["scored_rows"]
     assert m["best_accuracy"] >= m["accuracy_at_threshold"]
-    assert {r["actual"] * 2 + r["predicted"] for r in result.reports["confusion_matrix"].collect()} == {0, 1, 2, 3}
-    assert result.reports["threshold_sweep"].count() == 18
-    assert result.reports["roc_curve"].filter("threshold is null").count() == 1
+    assert {r["actual"] * 2 + r["predicted"] for r in result.report("confusion_matrix").collect()} == {0, 1, 2, 3}
+    assert result.report("threshold_sweep").count() == 18
+    assert result.report("roc_curve").filter("threshold is null").count() == 1
 
 
 def test_comparison_experiment_laws(spark, sf001):
@@ -31,3 +31,14 @@ def test_comparison_experiment_laws(spark, sf001):
     rows = modeling.run_experiment(tables.read_flights(spark, sf001), spec).metrics.collect()
     assert [r["Model"] for r in rows] == ["GBT", "LinearSVC"]
     assert all(0 <= r["AUC"] <= 1 and 0 <= r["Accuracy"] <= 1 and r["Seconds"] > 0 for r in rows)
+
+
+def test_tuning_obeys_its_configuration(spark, sf001, monkeypatch):
+    fractions = []
+    draw = tuning.sampling.sample
+    monkeypatch.setattr(tuning.sampling, "sample", lambda df, fraction, seed: fractions.append(fraction) or draw(df, fraction, seed))
+    spec = modeling.Spec(model="gbt", model_args={"iters": 2, "depth": 4}, grid={"maxDepth": [2, 3]}, tune_fraction=0.5)
+    row = modeling.run_experiment(tables.read_flights(spark, sf001), spec).metrics.first()
+    assert fractions == [0.5]
+    assert row.asDict().keys() == {"best_depth", "test_auc", "test_rows"}
+    assert row["best_depth"] in (2, 3) and 0.5 < row["test_auc"] <= 1

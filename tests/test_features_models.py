@@ -87,13 +87,10 @@ def test_gbt_indexed_laws(spark, split001):
     assert sorted(again.collect()) == sorted(scored.collect())
 
 
-def test_score_flights_accounts_for_drops(spark, sf001, split001):
-    train, _ = split001
-    clean = batch.clean_flights_strict(spark, sf001)
-    stages, bins = modeling.indexed_stages(train)
-    model = models.fit(stages, models.gbt(5, 3, max_bins=bins), train)
-    scored, dropped = models.score_with_drops(model, clean)
-    assert scored.count() + dropped == clean.count()
+def test_scoring_counts_dropped_flights(spark, sf0001):
+    scored, dropped = modeling.score_clean_flights(spark, sf0001)
+    assert dropped > 0
+    assert scored.count() + dropped == batch.clean_flights_strict(spark, sf0001).count()
 
 
 def test_linear_svc_margin(spark, split001):

@@ -32,4 +32,4 @@ def test_analyze_returns_reports_and_encoding(spark, sf0001):
     out = jobs.analyze(tables.read_flights(spark, sf0001))
     assert set(jobs.REPORTS) <= set(out) and "encode_categories" in out
     assert out["encode_categories"].count() == out["delay_by_hour"].agg({"Total_Flights": "sum"}).first()[0]
-    assert jobs.reports_long(out).count() == sum(out[r].count() for r in jobs.REPORTS)
+    assert jobs.reports_long(out).count() == sum(out[r].count() for r in (*jobs.REPORTS, "category_index"))
