@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.storage import saved
+
 #: Levels of the tree; deeper segments count as one.
 DEPTH = 6
 #: A place with more different segments than this, and than a twentieth of its urls, gets a wildcard.
@@ -50,10 +52,14 @@ def _rule_fits(rule: Rule):
 
 
 def templates(urls: DataFrame) -> DataFrame:
-    """Distinct (host, path) of ``urls`` with ``template``, an array of segments or wildcards."""
+    """Distinct (host, path) of ``urls`` with ``template``, an array of segments or wildcards.
+
+    Each level reads its predecessor twice, so every level is written once.
+    """
     paths = urls.groupBy("host", "path").agg(F.count("*").alias("n"))
     parts = F.split(F.regexp_replace("path", "^/|/$", ""), "/", DEPTH)
     paths = paths.withColumn("parts", parts).withColumn("template", F.expr("cast(array() as array<string>)"))
+    paths = saved(paths, "paths")
     for level in range(DEPTH):
         here = paths.where(F.size("parts") > level)
         sizes = here.groupBy("host", "template", F.col("parts")[level].alias("part")).agg(F.sum("n").alias("n")) \
@@ -61,8 +67,8 @@ def templates(urls: DataFrame) -> DataFrame:
         wide = sizes.where((F.col("different") > MOST_SEGMENTS) & (F.col("different") * 20 > F.col("total"))) \
             .select("host", "template", F.lit(True).alias("wide"))
         part = F.when(F.col("wide"), F.lit("*")).otherwise(F.col("parts")[level])
-        paths = paths.join(wide, ["host", "template"], "left").withColumn("template", F.when(
-            F.size("parts") > level, F.concat("template", F.array(part))).otherwise(F.col("template"))).drop("wide")
+        paths = saved(paths.join(wide, ["host", "template"], "left").withColumn("template", F.when(
+            F.size("parts") > level, F.concat("template", F.array(part))).otherwise(F.col("template"))).drop("wide"), "paths")
     return paths.select("host", "path", "template")
 
 
@@ -86,6 +92,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], most_blocked: float = 0.5) -
     shape = F.concat_ws("/", F.slice("template", 2, DEPTH))
     known = known.withColumn("branch", F.coalesce(F.get("template", F.lit(0)), F.lit(""))).withColumn("shape", shape) \
         .withColumn("domain", F.substring_index("host", ".", -2))
+    known = saved(known, "labels")
     total = lambda by, name: known.groupBy(*by).agg(
         F.sum("blocked").alias(f"blocked_{name}"), F.sum("labelled").alias(f"labelled_{name}"))
     branches = total(["domain", "host", "shape", "branch"], "own")
