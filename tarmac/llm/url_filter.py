@@ -3,13 +3,13 @@
 Every host has a tree of path segments. Where a place in a tree has many different
 segments, they are generalised into a wildcard, which leaves a few templates per host.
 Rules give some urls a label. Branches of one host with the same shape are merged
-where their labels don't differ significantly. A template is rejected if the smoothed
-share of blocked urls in its branch is above a limit; the smoothing leans on the
-host's domain, and that on all labelled urls.
+where both have labels and these don't differ significantly. A template is rejected if
+the smoothed share of blocked urls in its branch is above a limit; the smoothing leans
+on the host's domain, and that on all labelled urls. Labels say nothing about templates
+that have none: those get the share over all labelled urls.
 
 Edge cases: a null url, or one without ``://``, has an empty host and path; repeated
-urls count each time; urls of hosts without any label get the verdict of all labels
-together; without any label everything is allowed.
+urls count each time; without any label everything is allowed.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], most_blocked: float = 0.5) -
         F.abs(F.expr("try_divide(blocked_own, labelled_own)") - pooled) > 2 * error)
     everywhere = F.coalesce(F.expr("try_divide(blocked_all, labelled_all)"), F.lit(0.0))
     of_domain = _purity(F.col("blocked_domain"), F.col("labelled_domain"), everywhere)
-    share = F.when(differs, _purity(F.col("blocked_own"), F.col("labelled_own"), of_domain)) \
+    share = F.when(F.col("labelled_own") == 0, everywhere).when(differs, _purity(F.col("blocked_own"), F.col("labelled_own"), of_domain)) \
         .otherwise(_purity(F.col("blocked_merged"), F.col("labelled_merged"), of_domain))
     branches = branches.select("host", "shape", "branch", share.alias("blocked_share"))
     judged = known.join(branches, ["host", "shape", "branch"]).select(

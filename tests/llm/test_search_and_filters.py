@@ -60,6 +60,15 @@ def test_url_rules_and_templates(spark):
     assert {r.verdict for r in judge_urls(table, []).collect()} == {"allow"}
 
 
+def test_templates_without_labels_are_not_blamed_for_their_siblings(spark):
+    rules = [Rule("shop.com/sale/", "block"), Rule("org/", "allow")]
+    urls = [f"http://www.shop.com/{part}/{i}" for part in ("sale", "new") for i in range(40)]
+    urls += [f"http://x.org/a/{i}" for i in range(60)]
+    table = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    rows = {(r.template, r.verdict, r.blocked_share) for r in judge_urls(table, rules).collect() if r.rule is None}
+    assert rows == {("/new/*", "allow", 0.4)}
+
+
 # All persons, numbers and secrets below are made up for the test.
 PRIVATE = {
     1: "Call +1 (017) 555-7713 or write to ann.lee@mail7.example.com, card 9807915762804490.",
