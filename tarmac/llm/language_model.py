@@ -1,7 +1,9 @@
 """Text probabilities from online logistic context mixing.
 
-Every byte is predicted bit by bit. For each of several context lengths, a hashed
-table learned from all training texts says how likely the next bit is a one. Weights
+Every byte is predicted bit by bit. For each of several context lengths, the counts of
+what followed the same context in all training texts say how likely the next bit is a
+one. The counts are a table that grows with the texts. Tasks hold the most frequent
+contexts, and those of all others are joined to the slices of text that need them. Weights
 chosen by how familiar the context is combine these predictions in the logistic
 domain, and they are refined while a text is read. The summed costs of all bits, with
 an end mark, give the text's log probability.
@@ -23,8 +25,8 @@ from pyspark.sql import functions as F
 from tarmac.llm.storage import saved
 from tarmac.llm.words import SPACED, WordBatch, byte_class, hashes_so_far, mix, slices
 
-#: Context lengths in bytes, and the rows of the table that each has. Length 0 is the word so far.
-CONTEXTS = ((2, 8192), (3, 32768), (5, 32768), (0, 65536))
+#: Context lengths in bytes. Length 0 is the word so far.
+CONTEXTS = (2, 3, 5, 0)
 START_WEIGHTS = (0.15, 0.15, 0.25, 0.5)
 #: Bytes of a text after which the weights are refined.
 REFINED_BYTES = 128
@@ -33,18 +35,21 @@ RATE = 0.001
 PRIOR = 0.4
 #: Words whose counts every task holds; the counts of all others are joined.
 HELD_WORDS = 1 << 19
+#: Contexts whose counts every task holds (256 bytes each); the counts of all others are joined.
+HELD_CONTEXTS = 1 << 18
 
 _END = 5  # zero bytes behind each text: the end mark, and a clean context for the next text
 _INSIDE = byte_class(separators=b"\0 \t\n\x0b\x0c\r")
 _SLICE = 2 << 20
 _SCALE = 12.0
+_BYTE = np.uint64(255)
 # For each byte, the tree node of each of its bits, and the bits.
 _NODES = np.array([[(1 << j) | (b >> (8 - j)) for j in range(8)] for b in range(256)], np.int32)
 _BITS = np.array([[b >> (7 - j) & 1 for j in range(8)] for b in range(256)], np.float32)
 
 
 class Stream:
-    """The bytes of several texts with their context rows."""
+    """The bytes of several texts with a hash of each context; its last eight bits are free for the next byte."""
 
     def __init__(self, texts: list[str | None]):
         parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
@@ -55,62 +60,98 @@ class Stream:
         self.nth = np.arange(len(self.text)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
         at = starts[self.text] + self.nth
         self.bytes = data[at]
-        self.rows, base = [], 0
-        for length, rows in CONTEXTS:
+        self.contexts = []
+        for length in CONTEXTS:
             if length:
-                context = np.zeros(len(at), np.uint64)
+                context = np.full(len(at), length, np.uint64)
                 for back in range(1, length + 1):
                     context = (context << np.uint64(8)) | data[at - back]
                 context = mix(context)
             else:
                 context = hashes_so_far(data, at, _INSIDE)
-            self.rows.append(base + ((context >> np.uint64(40)) % np.uint64(rows)).astype(np.int64))
-            base += rows
+            self.contexts.append(context & ~_BYTE)
 
 
-TABLE_SIZE = 256 * sum(rows for _, rows in CONTEXTS)
+class ContextTable:
+    """Bit predictions of contexts, from counts of (context and next byte)."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        contexts, rows = np.unique(keys & ~_BYTE, return_inverse=True)
+        self.odds = bit_table(rows * 256 + (keys & _BYTE).astype(np.int64), counts, len(contexts))
+        # Open addressing: a context stands in the first free slot from the one that its first bits name.
+        bits = max(4 * len(contexts), 16).bit_length()
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys, self.rows = np.zeros(1 << bits, np.uint64), np.full(1 << bits, -1, np.int32)
+        slot, left = (contexts >> self.shift).astype(np.int64), np.arange(len(contexts))
+        while len(left):
+            free = left[self.rows[slot[left]] < 0]
+            self.rows[slot[free]] = free
+            left = left[self.rows[slot[left]] != left]
+            slot[left] = (slot[left] + 1) & self.last
+        used = self.rows >= 0
+        self.keys[used] = contexts[self.rows[used]]
+
+    def find(self, contexts: np.ndarray) -> np.ndarray:
+        """The row of each context, or -1."""
+        slot = (contexts >> self.shift).astype(np.int64)
+        out = self.rows[slot]
+        left = np.flatnonzero((self.keys[slot] != contexts) & (out >= 0))
+        slot = slot[left]
+        while len(left):
+            slot = (slot + 1) & self.last
+            out[left] = self.rows[slot]
+            on = (self.keys[slot] != contexts[left]) & (out[left] >= 0)
+            left, slot = left[on], slot[on]
+        return out
 
 
 def _count(texts: DataFrame) -> DataFrame:
-    """(kind, key, n): how often each word occurs (kind 0), and each byte in each context row (kind 1)."""
+    """(kind, key, n): how often each word occurs (kind 0), and each byte after each context (kind 1)."""
     def rows(kind, keys, counts):
         return pa.RecordBatch.from_pydict({"kind": pa.array(np.full(len(keys), kind, np.int32)),
                                            "key": pa.array(keys.astype(np.int64)), "n": pa.array(counts.astype(np.int64))})
 
     def run(batches):
-        table = np.zeros(TABLE_SIZE, np.int32)
         for batch in batches:
             column = batch.column(0).to_pylist()
-            for lo, hi in slices(column, _SLICE):
+            for lo, hi in slices(column, 2 * _SLICE):
                 words, counts = np.unique(WordBatch(column[lo:hi], SPACED).hashes(), return_counts=True)
                 yield rows(0, words.view(np.int64), counts)
                 stream = Stream(column[lo:hi])
-                for place in stream.rows:
-                    low = int(place.min()) // 256 * 256
-                    counts = np.bincount((place - low) * 256 + stream.bytes)
-                    table[low * 256:low * 256 + len(counts)] += counts
-        used = np.flatnonzero(table)
-        yield rows(1, used, table[used])
+                while stream.contexts:
+                    keys, counts = np.unique(stream.contexts.pop() | stream.bytes, return_counts=True)
+                    yield rows(1, keys.view(np.int64), counts)
 
     return texts.mapInArrow(run, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def bit_table(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each context row and node of the byte tree, the log odds of a one, in steps of 1 / 12."""
-    total = np.zeros(TABLE_SIZE, np.float32)
-    total[keys] = counts
-    total, out = total.reshape(-1, 256), np.zeros((TABLE_SIZE // 256, 256), np.int8)
-    for bit in range(7, -1, -1):
-        pairs = total.reshape(len(total), -1, 2)
-        odds = np.log((pairs[:, :, 1] + PRIOR) / (pairs[:, :, 0] + PRIOR))
-        out[:, 1 << bit:2 << bit] = np.clip(np.rint(_SCALE * odds), -127, 127)
-        total = pairs.sum(axis=2)
+def bit_table(places: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` contexts and node of the byte tree, the log odds of a one, in steps of 1 / 12.
+
+    ``places`` are 256 times the context's number, plus the byte; they ascend.
+    """
+    out = np.zeros((size, 256), np.int8)
+    for bit in range(7 if size else -1, -1, -1):
+        ones, places = counts * (places & 1), places >> 1
+        first = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+        places, counts, ones = places[first], np.add.reduceat(counts, first), np.add.reduceat(ones, first)
+        odds = np.log((ones + PRIOR) / (counts - ones + PRIOR))
+        out[places >> bit, (1 << bit) + (places & ((1 << bit) - 1))] = np.clip(np.rint(_SCALE * odds), -127, 127)
     return out
 
 
-def text_bits(texts: list[str | None], table: np.ndarray) -> np.ndarray:
-    """Bits that each text costs, its end included."""
-    stream, flat = Stream(texts), table.ravel()
+def text_bits(texts: list[str | None], held: ContextTable, joined: ContextTable) -> np.ndarray:
+    """Bits that each text costs, its end included; ``joined`` has the contexts that ``held`` lacks."""
+    stream = Stream(texts)
+    unseen = len(held.odds) + len(joined.odds)
+    flat = np.concatenate([held.odds, joined.odds, np.zeros((1, 256), np.int8)]).ravel()
+    places = []
+    for contexts in stream.contexts:
+        rows = held.find(contexts)
+        missing = np.flatnonzero(rows < 0)
+        more = joined.find(contexts[missing])
+        rows[missing] = np.where(more < 0, unseen, more + len(held.odds))
+        places.append(rows)
     part = stream.nth // REFINED_BYTES
     order = np.argsort(part, kind="stable")
     edges = np.searchsorted(part[order], np.arange(part.max() + 2))
@@ -119,11 +160,10 @@ def text_bits(texts: list[str | None], table: np.ndarray) -> np.ndarray:
     for a, b in zip(edges[:-1], edges[1:]):
         at = order[a:b]
         own, value = stream.text[at], stream.bytes[at]
-        # Rows never seen have even odds at the root of their tree.
-        familiar = sum((table[stream.rows[k][at], 1] != 0).astype(np.int64) for k in (-1, -2))
+        familiar = sum((places[k][at] != unseen).astype(np.int64) for k in (-1, -2))
         gate = own * 3 + familiar
         nodes, chosen = _NODES[value], weights[gate] / np.float32(_SCALE)
-        votes = [flat[(rows[at] * 256).astype(np.int32)[:, None] + nodes].astype(np.float32) for rows in stream.rows]
+        votes = [flat[(rows[at] * 256)[:, None] + nodes].astype(np.float32) for rows in places]
         mixed = sum(vote * chosen[:, k, None] for k, vote in enumerate(votes))
         error = _BITS[value] - 1 / (1 + np.exp(np.clip(-mixed, -9, 9)))
         cost -= np.bincount(own, np.log(np.prod(1 - np.abs(error), axis=1)), len(texts))
@@ -132,6 +172,18 @@ def text_bits(texts: list[str | None], table: np.ndarray) -> np.ndarray:
     return cost / np.log(2)
 
 
+def _least_held(counts: DataFrame, room: int) -> int:
+    """The count from which on the rows of ``counts`` are no more than ``room``."""
+    least = 1 << 62
+    sizes = counts.groupBy(F.floor(F.log2("n") * 64).alias("size")).agg(F.count("*").alias("rows"), F.min("n").alias("n"))
+    for row in sizes.orderBy(F.desc("size")).collect():
+        room -= row.rows
+        if room < 0:
+            break
+        least = row.n
+    return least
+
+
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
     """Per row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -147,25 +199,24 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     distinct, tokens = distinct + (ends > 0), tokens + ends
     total = float(tokens + 0.5 * (distinct + 1))
     # The most frequent words stay with every task, as many as HELD_WORDS allows.
-    least, room = None, HELD_WORDS
-    sizes = words.groupBy(F.least("n", F.lit(10_000)).alias("n")).agg(F.count("*").alias("words")).orderBy(F.desc("n")).collect()
-    for row in sizes:
-        room -= row.words
-        if room < 0:
-            break
-        least = row.n
-    held = words.where(F.col("n") >= (least if least is not None else 1 << 62)).toArrow()
+    held = words.where(F.col("n") >= _least_held(words, HELD_WORDS)).toArrow()
     held_words = held["word"].to_numpy().view(np.uint64)
     by_word = np.argsort(held_words)
-    odds = counts.where("kind = 1").select("key", "n").toArrow()  # bounded by the size of the table
-    shared = spark.sparkContext.broadcast((held_words[by_word], held["n"].to_numpy()[by_word],
-                                           bit_table(odds["key"].to_numpy(), odds["n"].to_numpy())))
+    # So do the most frequent contexts.
+    following = counts.where("kind = 1").select(F.expr("key & -256").alias("context"), "key", "n")
+    contexts = saved(following.groupBy("context").agg(F.sum("n").alias("n")), "contexts")
+    frequent = contexts.where(F.col("n") >= _least_held(contexts, HELD_CONTEXTS)).select("context")
+    odds = following.join(F.broadcast(frequent), "context", "left_semi").select("key", "n").toArrow()
+    order = np.argsort(odds["key"].to_numpy().view(np.uint64))
+    table = ContextTable(odds["key"].to_numpy().view(np.uint64)[order], odds["n"].to_numpy()[order])
+    shared_words = spark.sparkContext.broadcast((held_words[by_word], held["n"].to_numpy()[by_word]))
+    shared_table = spark.sparkContext.broadcast(table)
     end_value = float(np.log10((ends + 0.5) / total))
 
     def run(batches):
         from pyspark import TaskContext
 
-        known, n, table = shared.value
+        (known, n), table = shared_words.value, shared_table.value
         known, n = np.append(known, ~np.uint64(0)), np.append(n, 0)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -179,19 +230,33 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
                 values = np.where(count > 0, np.log10((count + 0.5) / total), 0)
                 rare = count == 0
                 split = np.searchsorted(owner[rare], np.arange(1, size))
+                missing = np.unique(np.concatenate([c[table.find(c) < 0] for c in Stream(texts[lo:hi]).contexts]))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(row, row + size)), *(batch.column(c).slice(lo, size) for c in ("doc_id", "held_out")),
+                    pa.array(np.arange(row, row + size)), pa.array(np.full(size, row)),
+                    *(batch.column(c).slice(lo, size) for c in ("doc_id", "held_out", "text")),
                     pa.array(words.counts() + 1), pa.array(np.bincount(owner, count > 0, size).astype(np.int64) + (ends > 0)),
                     pa.array(np.bincount(owner, values, size) + end_value),
-                    pa.array(-text_bits(texts[lo:hi], table) * np.log10(2)),
-                    pa.array([r.view(np.int64) for r in np.split(hashes[rare], split)], pa.list_(pa.int64()))],
-                    names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
+                    pa.array([r.view(np.int64) for r in np.split(hashes[rare], split)], pa.list_(pa.int64())),
+                    pa.array([missing.view(np.int64)] + [None] * (size - 1), pa.list_(pa.int64()))],
+                    names=["row", "slice", "doc_id", "held_out", "text", "n_tokens", "n_known", "base_score", "rare", "missing"])
                 row += size
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = saved(docs.mapInArrow(run, f"row long, doc_id {id_type}, held_out boolean, n_tokens long, n_known long, "
-                                        "base_score double, score double, rare array<long>"), "scored")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
+    read = saved(docs.mapInArrow(run, f"row long, slice long, doc_id {id_type}, held_out boolean, text string, n_tokens long, "
+                                      "n_known long, base_score double, rare array<long>, missing array<long>"), "read")
+
+    def score(own, joined):
+        keys = joined["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        bits = text_bits(own["text"].to_pylist(), shared_table.value, ContextTable(keys[order], joined["n"].to_numpy()[order]))
+        return own.drop_columns(["slice", "text"]).append_column("score", pa.array(-bits * np.log10(2)))
+
+    joined = read.select("slice", F.explode("missing").alias("context")).join(following, "context").select(
+        F.col("slice").alias("wanted_by"), "key", "n")
+    scored = read.drop("rare", "missing").groupBy("slice").cogroup(joined.groupBy("wanted_by")).applyInArrow(
+        score, f"row long, doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    scored = saved(scored, "scored")
+    rare = read.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
     rare = rare.groupBy("row").agg(F.count("n").alias("more_known"),
                                    F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / total)).alias("more"))
     return scored.join(rare, "row", "left").select(

@@ -89,6 +89,7 @@ def test_kth_largest_with_ties(spark):
 def test_language_model_counts_and_probabilities(labelled, monkeypatch):
     docs, _, texts = labelled
     monkeypatch.setattr(language_model, "HELD_WORDS", 5)  # most counts are joined
+    monkeypatch.setattr(language_model, "HELD_CONTEXTS", 20)
     rows = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") % 4 == 1).collect()}
     tokens = {i: [*(t or "").lower().split(), "\0"] for i, t in texts}
     counts: dict[str, int] = {}
@@ -102,14 +103,34 @@ def test_language_model_counts_and_probabilities(labelled, monkeypatch):
         assert (rows[i].n_tokens, rows[i].n_known) == (len(words), sum(w in counts for w in words))
         assert rows[i].score < 0 and rows[i].held_out == (i % 4 == 1)
     assert rows[1000].score == rows[1001].score
-    usual, odd = rows[1], language_model.text_bits(["zq" * 200], np.zeros((language_model.TABLE_SIZE // 256, 256), np.int8))
+    nothing = context_table([])
+    usual, odd = rows[1], language_model.text_bits(["zq" * 200], nothing, nothing)
     assert -usual.score / len(texts[1][1]) < 0.5 * odd[0] * math.log10(2) / 401
     assert language_model.score_texts(docs.limit(0), F.lit(False)).collect() == []
 
 
+def context_table(texts):
+    stream = language_model.Stream(texts)
+    return language_model.ContextTable(*np.unique(
+        np.concatenate([c | stream.bytes for c in stream.contexts]), return_counts=True))
+
+
+def test_every_context_has_its_own_counts(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=4000)) for _ in range(60)]
+    table = context_table(texts)
+    stream = language_model.Stream(texts)
+    assert len(table.odds) == len(np.unique(np.concatenate(stream.contexts))) > 200_000
+    assert all((table.find(c) >= 0).all() for c in stream.contexts)
+    expected = -language_model.text_bits(texts, table, context_table([])) * math.log10(2)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    for held in (0, 1000):  # the same, whichever contexts are joined
+        monkeypatch.setattr(language_model, "HELD_CONTEXTS", held)
+        scores = {r.doc_id: r.score for r in language_model.score_texts(docs, F.lit(False)).collect()}
+        assert [scores[i] for i in range(60)] == pytest.approx(list(expected))
+
+
 def test_texts_share_one_unit_of_probability():
-    stream = language_model.Stream(["the cat", "a dog"])
-    slots = np.concatenate([rows * 256 + stream.bytes for rows in stream.rows])
-    table = language_model.bit_table(*np.unique(slots, return_counts=True))
-    costs = np.array([language_model.text_bits([chr(b)], table)[0] for b in range(1, 128)])
+    table, nothing = context_table(["the cat", "a dog"]), context_table([])
+    costs = np.array([language_model.text_bits([chr(b)], table, nothing)[0] for b in range(1, 128)])
     assert np.exp2(-costs).sum() < 1
