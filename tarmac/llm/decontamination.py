@@ -7,7 +7,8 @@ length reaches the window size, the window's words are hits.
 
 Edge cases: a null or empty text has no words and no hits; an item without words
 matches nothing; an item shorter than the window must occur whole; repeated items
-are all reported; an empty benchmark leaves every document clean.
+are all reported; passages of items without an id are hits too, but no list of items
+names them; an empty benchmark leaves every document clean.
 """
 
 from __future__ import annotations
@@ -87,7 +88,7 @@ class SuffixAutomaton:
 class Matcher:
     """Finds windows of benchmark items in streams of word hashes."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         self.window = window
         batch = WordBatch([text for _, text in items], ALNUM)
         hashes, first = batch.hashes(), batch.first
@@ -104,7 +105,7 @@ class Matcher:
             for end, (state, _) in enumerate(self.automaton.walk(sequence), 1):
                 if end >= size:
                     at = self.automaton.holding(state, size)
-                    self.windows.setdefault(at, {}).setdefault(size, set()).add(item)
+                    self.windows.setdefault(at, {}).setdefault(size, set()).update([] if item is None else [item])
         #: By state: the next one up the links, itself included, that ends a window.
         self.up = list(range(len(self.automaton.link)))
         for state in sorted(self.up, key=self.automaton.length.__getitem__):
@@ -143,8 +144,7 @@ class Matcher:
 def _matchers(benchmark: DataFrame, window: int, most_words: int):
     """One matcher for every ``most_words`` words of items; no more than that is held at once."""
     rows, words = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").where(
-            "item_id is not null and text is not null").toLocalIterator():
+    for row in benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null").toLocalIterator():
         rows.append((row[0], row[1]))
         words += len(row[1]) // 4 + 1
         if words >= most_words:

@@ -72,3 +72,11 @@ def test_removal_and_odd_tables(spark):
     assert kept == {1: f"{clean}, . {clean}", 3: clean, 4: None, None: ""}
     assert D.decontaminate(docs.limit(0), benchmark).collect() == []
     assert D.decontaminate(docs, benchmark.limit(0)).count() == 5
+
+
+def test_items_without_an_id_are_searched_too(spark):
+    docs = spark.createDataFrame([(1, "x one two three y z q"), (2, "one two")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one two three"), (7, "y z")], "item_id long, text string")
+    rows = {r.doc_id: (r.n_hit, r.n_items, r.contaminated) for r in D.contamination_report(docs, items, 3).collect()}
+    assert rows == {1: (5, 1, True), 2: (0, 0, False)}
+    assert D.decontaminate(docs, items.where("item_id is null"), 3).where("doc_id = 1").first().text == "x  y z q"
