@@ -232,7 +232,16 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
 
 
 def drop_near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column: str = "doc_id") -> DataFrame:
-    """``docs`` with one document of each group, that of the smallest id; documents without an id stay."""
-    groups = near_duplicates(docs, like, id_column)
-    extra = groups.where("component_id < doc_id").select(F.col("doc_id").alias(id_column))
-    return docs.join(extra, id_column, "left_anti").select(docs.columns)
+    """``docs`` with one row of each group, that of the smallest id; rows without an id come last.
+
+    Rows are told apart by a key of their own, so repeated and missing ids make no difference.
+    """
+    key = "row" + "_" * max(map(len, docs.columns))  # longer than the name of any column
+    rows = saved(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
+    ids = rows.select(F.col(key).alias("doc_id"), F.col(id_column).alias("id"))
+    groups = near_duplicates(rows, like, key).join(ids, "doc_id").select(
+        "component_id", F.struct(F.col("id").isNull().alias("last"), "id", F.col("doc_id").alias("row")).alias("member"))
+    groups = saved(groups, "groups")
+    kept = groups.groupBy("component_id").agg(F.min("member").alias("kept"), F.count("*").alias("n")).where("n > 1")
+    extra = groups.join(kept, "component_id").where("member.row <> kept.row").select(F.col("member.row").alias(key))
+    return rows.join(extra, key, "left_anti").select(docs.columns)

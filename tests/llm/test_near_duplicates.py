@@ -55,5 +55,12 @@ def test_one_of_each_group_stays(spark):
                                   (8, None, 5)], "doc_id long, text string, component_id int")
     kept = drop_near_duplicates(docs)
     assert kept.schema == docs.schema
-    assert {(r.doc_id, r.component_id) for r in kept.collect()} == {(2, 2), (9, 3), (None, 4), (7, 5), (8, 5)}
+    assert {(r.doc_id, r.component_id) for r in kept.collect()} == {(2, 2), (9, 3), (7, 5), (8, 5)}
     assert drop_near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_copies_go_by_row_whatever_their_ids(spark):
+    text, other = (" ".join(f"{c}{i}" for i in range(50)) for c in "vw")
+    docs = spark.createDataFrame([(1, text), (1, text), (5, text), (5, other), (None, text), (None, "alone")],
+                                 "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str) == [(1, text), (5, other), (None, "alone")]
