@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators import cleaning, features, records, reports, sampling
@@ -57,9 +57,10 @@ def analyze(raw: DataFrame) -> dict:
 
 
 def reports_long(results: dict) -> DataFrame:
-    """The summaries as one long table: report, key, Total_Flights, Delay_Rate, Category_Index.
+    """The summaries as one long table: report, key, Total_Flights, Delay_Rate, Category_Index, Hot_Position, Vector_Size.
 
-    The reports have no index; the categories (key: column and value) have no rate.
+    The reports have no encoding; the categories (key: column and value) have no rate. The last
+    category of a column has no hot position: its one-hot vector is all zeros.
     """
     keys = {
         "delay_by_weekday": F.concat_ws(" ", F.col("Day_Num").cast("string"), F.col("Day_Of_Week")),
@@ -76,11 +77,14 @@ def reports_long(results: dict) -> DataFrame:
         parts.append(df.select(
             F.lit(name).alias("report"), keys[name].alias("key"), total.alias("Total_Flights"),
             F.col("Delay_Rate"), F.lit(None).cast("double").alias("Category_Index"),
+            F.lit(None).cast("int").alias("Hot_Position"), F.lit(None).cast("int").alias("Vector_Size"),
         ))
+    size = (F.count(F.lit(1)).over(Window.partitionBy("column_name")) - 1).cast("int")
     parts.append(results["category_index"].select(
         F.lit("category_index").alias("report"), F.concat_ws(" ", "column_name", "category").alias("key"),
         F.col("count").alias("Total_Flights"), F.lit(None).cast("double").alias("Delay_Rate"),
-        F.col("idx").alias("Category_Index")))
+        F.col("idx").alias("Category_Index"), F.when(F.col("idx") < size, F.col("idx").cast("int")).alias("Hot_Position"),
+        size.alias("Vector_Size")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -162,10 +166,12 @@ def _exploratory_reports_sql() -> str:
     ]
     return "\nUNION ALL\n".join(
         f"SELECT '{name}' AS report, {key} AS key, {total} AS Total_Flights, Delay_Rate, "
-        f"CAST(NULL AS DOUBLE) AS Category_Index FROM ({sql}) r{i}"
+        "CAST(NULL AS DOUBLE) AS Category_Index, CAST(NULL AS INTEGER) AS Hot_Position, "
+        f"CAST(NULL AS INTEGER) AS Vector_Size FROM ({sql}) r{i}"
         for i, (name, key, total, sql) in enumerate(parts)
-    ) + ("\nUNION ALL\nSELECT 'category_index', column_name || ' ' || category, count, NULL, idx "
-         f"FROM ({features.INDEX_CATEGORIES_SQL}) c")
+    ) + ("\nUNION ALL\nSELECT 'category_index', i.column_name || ' ' || i.category, i.count, NULL, i.idx, h.hot, h.size "
+         f"FROM ({features.INDEX_CATEGORIES_SQL}) i JOIN ({features.ONE_HOT_ENCODE_SQL}) h "
+         "ON h.column_name = i.column_name AND h.category = i.category")
 
 
 # Reference SQL (DuckDB): the analysis job's summaries as one long table.

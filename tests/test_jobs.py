@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from conftest import rows_of
-from tarmac.operators import cleaning, records
+from tarmac.operators import cleaning, features, records
 from tarmac.plans import jobs
 from tarmac.sources import tables
 
@@ -33,3 +33,6 @@ def test_analyze_returns_reports_and_encoding(spark, sf0001):
     assert set(jobs.REPORTS) <= set(out) and "encode_categories" in out
     assert out["encode_categories"].count() == out["delay_by_hour"].agg({"Total_Flights": "sum"}).first()[0]
     assert jobs.reports_long(out).count() == sum(out[r].count() for r in (*jobs.REPORTS, "category_index"))
+    layout = {(f"{r.column_name} {r.category}", r.hot, r.size) for r in features.one_hot_layout(out["category_index"]).collect()}
+    encoded = jobs.reports_long(out).where("report = 'category_index'").select("key", "Hot_Position", "Vector_Size")
+    assert {tuple(r) for r in encoded.collect()} == layout
