@@ -8,8 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (decontamination, language_model, near_duplicates, packing, pii, quality, token_files, toxicity,
-                        url_filter, vector_search)
+from tarmac.llm import (decontamination, language_model, near_duplicates, packing, pii, quality, ranked_search,
+                        text_outliers, token_files, toxicity, url_filter, vector_search)
 from tarmac.sources.tables import read_table
 
 #: Session setting with the secret that surrogates for personal data depend on.
@@ -81,3 +81,13 @@ def private_data_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as compressed token files and list what the files hold."""
     return token_files.token_round_trip(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of each document, and whether plain limits and its language and source let it pass."""
+    return text_outliers.quality_report(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
