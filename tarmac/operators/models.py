@@ -11,6 +11,7 @@ margin for a model without probabilities.
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -24,13 +25,17 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import positive_score
 from tarmac.operators import evaluation
+from tarmac.sources.io import materialized
 from tarmac.sources.workspace import checkpoint_root
 
 LABEL = "Is_Delayed"
 KEY = "FLIGHT_ID"
 SEED = 42
-#: Partitions that training rows are dealt to.
-TRAINING_PARTITIONS = 32
+#: Training rows are dealt to one partition for this many rows, up to ``FEW_PARTITIONS`` of them,
+SMALL_PARTITION = 5_000
+FEW_PARTITIONS = 64
+#: and beyond that to partitions of this many.
+LARGE_PARTITION = 1_000_000
 
 
 def random_forest(trees: int = 20, depth: int = 5, seed: int = SEED, max_bins: int = 32):
@@ -56,20 +61,33 @@ def has_probability(estimator) -> bool:
     return not isinstance(estimator, LinearSVC)
 
 
-def spread(df: DataFrame, key: str = KEY, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
-    """Training rows in a fixed number of partitions, each in a fixed order.
+def training_partitions(rows: int) -> int:
+    """How many partitions suit ``rows`` training rows; it depends on nothing else."""
+    return max(1, min(FEW_PARTITIONS, rows // SMALL_PARTITION), rows // LARGE_PARTITION)
+
+
+def spread(df: DataFrame, key: str = KEY, partitions: int | None = None) -> DataFrame:
+    """Training rows in partitions by their number, each in a fixed order.
 
     Bagging and split sampling draw by partition and row position, so the same
     rows and seed give the same model however the input was laid out and on any
-    cluster. Raise ``partitions`` for training sets of many gigabytes; another
-    number can give another, equally good model.
+    cluster. Another number of ``partitions`` can give another, equally good model.
     """
+    partitions = partitions or training_partitions(df.count())
     return df.repartition(partitions, key).sortWithinPartitions(key, F.xxhash64(*df.columns))
 
 
+@contextmanager
+def training_rows(df: DataFrame, key: str = KEY):
+    """``spread`` rows, cached for the block: every stage and iteration reads them again."""
+    with materialized(df) as rows, materialized(spread(rows, key)) as dealt:
+        yield dealt
+
+
 def fit(stages, estimator, train: DataFrame, params=None) -> PipelineModel:
     """Fit feature stages and the estimator on training rows only."""
-    return Pipeline(stages=list(stages) + [estimator]).fit(spread(train), params or {})
+    with training_rows(train) as rows:
+        return Pipeline(stages=list(stages) + [estimator]).fit(rows, params or {})
 
 
 def score(model: PipelineModel, df: DataFrame, margin: bool = False, key: str = KEY,

@@ -82,6 +82,14 @@ def apply_corrections(latest: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
+def corrected_records(latest: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The latest flight records, whole, with corrected delay, cancellation and diversion in place."""
+    per_flight = corrections_per_flight(corrections)
+    merged = latest.join(per_flight, on="FLIGHT_ID", how="left")
+    return merged.select(*[
+        F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in CORRECTED_FIELDS else c for c in latest.columns])
+
+
 def orphan_corrections(latest: DataFrame, corrections: DataFrame) -> DataFrame:
     """Corrections naming a flight the table does not have, set aside for the sender."""
     return distinct_corrections(corrections).join(

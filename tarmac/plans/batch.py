@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import cleaning, evaluation, operations, records, reports, sampling
+from tarmac.operators import (calibration, cleaning, connections, evaluation, operations, outcomes, prior_delays, records,
+                              reports, sampling)
 from tarmac.sources import delivery_files, tables
 
 
@@ -287,3 +288,29 @@ def bank_congestion_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_propagation_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per origin, the day-by-day correlation of morning and evening delay rates."""
     return operations.delay_propagation_by_origin(_strict(spark, data_dir))
+
+
+def prior_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay record of each flight's carrier, origin and route over the 28 days before it."""
+    return prior_delays.prior_delay_features(_flights(spark, data_dir))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Onward connections broken by late arrivals, per airport and carrier."""
+    return connections.missed_connections(tables.read_table(spark, data_dir, "aircraft_legs"))
+
+
+def aircraft_rotation_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay that aircraft carry from one leg to the next."""
+    return connections.rotation_delays(tables.read_table(spark, data_dir, "aircraft_legs"))
+
+
+# ---------------------------------------------------------------- scores in the light of outcomes
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores turned into delay probabilities by each model's train scores."""
+    return calibration.calibrate_scores(_scores(spark, data_dir))
+
+
+def rescore_revised_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored scores judged by what later deliveries and corrections say of the flights."""
+    return outcomes.rescore_revised_outcomes(_scores(spark, data_dir), apply_flight_corrections(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
@@ -37,3 +38,13 @@ def materialized(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DI
         yield cached
     finally:
         cached.unpersist()
+
+
+def read_if_written(spark, path: str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -8,6 +8,7 @@ session without one gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -29,3 +30,8 @@ def checkpoint_root(spark) -> str:
 def run_folder(spark, name: str) -> str:
     """A new, unique folder for one run of a job, under the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/tarmac/{name}-{uuid.uuid4().hex}"
+
+
+def store_folder(spark, name: str, data_dir: str) -> str:
+    """The folder of a stored table that belongs to a data folder: the same for every run of the session."""
+    return f"{checkpoint_root(spark).rstrip('/')}/tarmac/{name}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"

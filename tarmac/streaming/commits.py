@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import fits_broadcast
+from tarmac.sources.io import read_if_written
 
 COMMITS = "_commits"
 DATA = "data"
@@ -28,26 +29,16 @@ SNAPSHOTS = "snapshots"
 SNAPSHOT_LOG = "_snapshots"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        text = str(exc)
-        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
-            return None
-        raise
-
-
 def committed_batches(spark: SparkSession, table: str) -> DataFrame | None:
     """(batch_id, attempt) of every committed batch, the first commit per batch."""
-    commits = _read(spark, f"{table}/{COMMITS}")
+    commits = read_if_written(spark, f"{table}/{COMMITS}")
     if commits is None:
         return None
     return commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
 
 def is_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
-    commits = _read(spark, f"{table}/{COMMITS}")
+    commits = read_if_written(spark, f"{table}/{COMMITS}")
     return commits is not None and commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
@@ -65,7 +56,7 @@ def commit_batch(df: DataFrame, batch_id: int, table: str) -> None:
 
 def latest_snapshot(spark: SparkSession, table: str):
     """(upto, attempt) of the newest committed snapshot, or None."""
-    log = _read(spark, f"{table}/{SNAPSHOT_LOG}")
+    log = read_if_written(spark, f"{table}/{SNAPSHOT_LOG}")
     if log is None:
         return None
     row = log.orderBy(F.col("upto").desc(), F.col("attempt").asc()).select("upto", "attempt").first()
@@ -80,7 +71,7 @@ def read_committed(spark: SparkSession, table: str, schema: str | None = None,
     ``upto``, batches after that id are left out.
     """
     commits = committed_batches(spark, table)
-    data = _read(spark, f"{table}/{DATA}") if commits is not None else None
+    data = read_if_written(spark, f"{table}/{DATA}") if commits is not None else None
     if data is None:
         if schema is None:
             raise ValueError(f"no committed batches under {table}")

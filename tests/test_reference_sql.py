@@ -7,8 +7,9 @@ import os
 import pytest
 
 from conftest import rows_of
-from tarmac.operators import cleaning, evaluation, features, operations, records, reports, sampling
-from tarmac.plans import batch, jobs, modeling, streams
+from tarmac.operators import (cleaning, connections, delay_mart, evaluation, features, operations, outcomes, prior_delays,
+                              records, reports, sampling)
+from tarmac.plans import batch, jobs, modeling, stores, streams
 from tarmac.streaming import flight_streams
 
 CASES = {
@@ -63,6 +64,11 @@ CASES = {
     "late_delivery_report": (batch.late_delivery_report, operations.LATE_DELIVERY_REPORT_SQL),
     "bank_congestion_by_origin": (batch.bank_congestion_by_origin, operations.BANK_CONGESTION_BY_ORIGIN_SQL),
     "delay_propagation_by_origin": (batch.delay_propagation_by_origin, operations.DELAY_PROPAGATION_BY_ORIGIN_SQL),
+    "refresh_delay_mart": (stores.refresh_delay_mart, delay_mart.DELAY_MART_SQL),
+    "prior_delay_features": (batch.prior_delay_features, prior_delays.PRIOR_DELAY_FEATURES_SQL),
+    "missed_connections": (batch.missed_connections, connections.MISSED_CONNECTIONS_SQL),
+    "aircraft_rotation_delay": (batch.aircraft_rotation_delay, connections.ROTATION_DELAYS_SQL),
+    "rescore_revised_outcomes": (batch.rescore_revised_outcomes, outcomes.RESCORE_SQL),
     "exploratory_reports": (jobs.exploratory_reports, jobs.EXPLORATORY_REPORTS_SQL),
     "stream_delay_rate_by_airline": (streams.stream_delay_rate_by_airline, flight_streams.AIRLINE_DELAY_SQL),
     "stream_daily_origin_delay": (streams.stream_daily_origin_delay, flight_streams.DAILY_ORIGIN_DELAY_SQL),
