@@ -13,7 +13,8 @@ secrets keep length and case, names keep their title, the gender it tells, their
 script and the number of words.
 
 Edge cases: null and empty texts stay as they are; an entity found twice is replaced
-twice; other columns of the documents are never touched.
+twice; other columns of the documents are never touched; texts are searched whole, in time
+that grows with their length.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = r"[\p{L}\p{N}_%+-]+(?:\.[\p{L}\p{N}_%+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Possessive repeats need no stack, and a match only starts where a run of such characters does: long runs take linear time.
+EMAIL = (r"(?<![\p{L}\p{N}_%+-])(?<![\p{L}\p{N}_%+-]\.)[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+"
+         r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 SECRET = r"\b(?:AKIA[0-9A-Z]{16}|(?=[0-9a-fA-F]*[0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64}))\b"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\w)"

@@ -25,18 +25,20 @@ BUCKETS = 1 << 16
 ORDERS = (3, 4)
 #: Labelled rows that the target model and the number of draws are fitted on, at most.
 LABELLED_ROWS = 20_000
+#: Characters taken at once; each needs some 60 bytes.
+SLICE = 1 << 18
 
 
 def _gram_buckets(batch: WordBatch) -> np.ndarray:
     """For each n-gram order, the bucket of the n-gram that starts at each byte."""
-    data = batch.buffer.astype(np.uint64)
-    out = []
-    for n in ORDERS:
-        gram = np.full(len(data), n, np.uint64)
+    out = np.empty((len(ORDERS), len(batch.buffer)), np.int32)
+    for i, n in enumerate(ORDERS):
+        last = len(batch.buffer) - n + 1
+        gram = np.full(len(batch.buffer), n, np.uint64)
         for k in range(n):
-            gram[:len(data) - n + 1] = (gram[:len(data) - n + 1] << np.uint64(8)) | data[k:len(data) - n + 1 + k]
-        out.append((mix(gram) >> np.uint64(48)).astype(np.int64) + BUCKETS * len(out))
-    return np.stack(out)
+            gram[:last] = (gram[:last] << np.uint64(8)) | batch.buffer[k:last + k]
+        out[i] = (mix(gram) >> np.uint64(48)).astype(np.int32) + BUCKETS * i
+    return out
 
 
 def _inside(batch: WordBatch) -> np.ndarray:
@@ -51,7 +53,7 @@ def gram_counts(texts: DataFrame) -> np.ndarray:
         total = np.zeros(BUCKETS * len(ORDERS), np.int64)
         for batch in batches:
             column = batch.column(0).to_pylist()
-            for lo, hi in slices(column):
+            for lo, hi in slices(column, SLICE):
                 words = WordBatch(column[lo:hi], SPACED)
                 total += np.bincount(_gram_buckets(words)[_inside(words)], minlength=len(total))
         bucket = np.flatnonzero(total)
@@ -84,7 +86,7 @@ def importance(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     def run(batches):
         for batch in batches:
             texts, weights = batch.column("text").to_pylist(), []
-            for lo, hi in slices(texts):
+            for lo, hi in slices(texts, SLICE):
                 words = WordBatch(texts[lo:hi], SPACED)
                 each = np.where(_inside(words), shared.value[_gram_buckets(words)], 0).sum(axis=0) / len(ORDERS)
                 weights.append(np.add.reduceat(each, words.text_starts[:-1], dtype=np.float64))
@@ -95,11 +97,14 @@ def importance(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int = LABELLED_ROWS) -> DataFrame:
-    """At most about ``most_rows`` labelled texts, drawn by a hash of the id: (doc_id, text, quality)."""
+    """At most about ``most_rows`` labelled texts, drawn by a hash of the id: (doc_id, text, quality).
+
+    The ids are drawn first, so that the texts of the others needn't move.
+    """
     labels = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     share = min(1.0, most_rows / max(labels.count(), 1))
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(10**6)) < int(share * 10**6))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
 
 
 def cut_weight(scored) -> float:
@@ -144,7 +149,7 @@ def select_documents(docs: DataFrame, labels: DataFrame, keep: int | None = None
     labelled good from bad ones. Columns of ``docs`` with these three names are replaced.
     """
     docs = docs.drop("log_weight", "draw", "selected")
-    sample = labelled_sample(docs, labels)
+    sample = saved(labelled_sample(docs, labels), "labelled")
     raw = gram_counts(docs)
     good = gram_counts(sample.where("quality > 0"))
     ratios = log_ratios(good if good.any() else raw, raw)
@@ -160,5 +165,8 @@ def select_documents(docs: DataFrame, labels: DataFrame, keep: int | None = None
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The selected documents, in the columns of ``docs``."""
-    return select_documents(docs, labels).where("selected").select(docs.columns)
+    """The selected documents, in the columns they came in."""
+    # Renamed meanwhile, so that no column of docs can clash with those of the selection.
+    names = {c: c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)}
+    plain = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items()))
+    return select_documents(plain, labels).where("selected").select(*(F.col(n).alias(c) for c, n in names.items()))

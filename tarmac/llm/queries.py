@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,8 @@ def tokenizer_file(name: str) -> str:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get(SURROGATE_KEY, "tarmac")
+    """The session's secret for surrogates; without one, a new one for this run alone."""
+    return spark.conf.get(SURROGATE_KEY, None) or secrets.token_hex(16)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from tarmac.llm.words import ALNUM, WordBatch, slices
 
 WINDOW, STRIDE = 48, 24
 WORD_SLOTS, CHAR_SLOTS, WIDTH, STATE = 1 << 15, 1 << 12, 8, 12
-#: Labelled texts of each class that the network is trained on, at most.
+#: Labelled texts of each class that the network is trained on, about as many at most.
 TRAINING_TEXTS = 1500
 TRAINING_STEPS = 200
 BATCH_WINDOWS = 256
@@ -224,17 +224,25 @@ class Network:
         self.slope, self.shift = weights.tolist()
 
 
-def train_network(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> Network:
-    """A network trained on at most ``most_texts`` texts per label, the first by a hash of the text."""
-    labelled = labelled.where("toxic is not null").select("text", F.expr("int(toxic > 0)").alias("toxic"))
-    counts = dict(labelled.groupBy("toxic").count().collect())
-    texts, labels = [], []
-    for label in (0, 1):
-        rows = labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(most_texts).collect()
-        texts += [r.text for r in rows]
-        labels += [label] * len(rows)
+def labelled_texts(docs: DataFrame, labels: DataFrame, most_texts: int = TRAINING_TEXTS) -> tuple[DataFrame, float]:
+    """About ``most_texts`` texts per label, drawn by a hash of the id, and the share of toxic ones among all labels.
+
+    The ids are drawn before the texts are read, so only drawn texts leave the scan.
+    """
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(
+        F.expr("int(max(toxic) > 0)").alias("toxic"))
+    counts = dict(labels.groupBy("toxic").count().collect())
+    share = F.when(F.col("toxic") > 0, most_texts / max(counts.get(1, 0), 1)).otherwise(most_texts / max(counts.get(0, 0), 1))
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(10**6)) < share * 10**6)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), counts.get(1, 0) / max(sum(counts.values()), 1)
+
+
+def train_network(labelled: DataFrame, share: float) -> Network:
+    """A network trained on all of the ``labelled`` texts (text, toxic), for texts of which a ``share`` is toxic."""
+    rows = labelled.select("text", "toxic", F.xxhash64("text").alias("place")).collect()  # a bounded number
+    rows.sort(key=lambda r: (r.toxic, r.place, r.text or ""))
     network = Network()
-    network.train(texts, np.array(labels), counts.get(1, 0) / max(sum(counts.values()), 1))
+    network.train([r.text for r in rows], np.array([r.toxic for r in rows]), share)
     return network
 
 
@@ -256,6 +264,5 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataF
     """Scores of all documents; those with crc32(id) divisible by ``folds`` are held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % folds == 0
     docs = docs.select("doc_id", "text")
-    labelled = docs.where(~held_out).join(labels.select("doc_id", "toxic").distinct(), "doc_id")
-    scored = score_texts(docs, train_network(labelled))
+    scored = score_texts(docs, train_network(*labelled_texts(docs, labels.where(~held_out))))
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5)").alias("predicted"))

@@ -101,3 +101,14 @@ def test_numbers_never_meet(spark):
     assert pii.surrogate_collisions(numbers, "k").count() == 0
     addresses = spark.range(3000).selectExpr("concat('10.0.', id div 250, '.', id % 250) text", "id doc_id")
     assert pii.replace_private(addresses, "k").select("text").distinct().count() == 3000
+
+
+def test_long_runs_without_private_data(spark):
+    """Runs that a careless pattern would match recursively or over and over."""
+    runs = ["a." * 100_000, "x" * 1_000_000, "a1-" * 100_000, "a@" * 100_000, "Mr. A" + "a" * 500_000 + "!"]
+    table = spark.createDataFrame([(i, f"{run} ann@site.example.") for i, run in enumerate(runs)], "doc_id long, text string")
+    new = {r.doc_id: r.text for r in pii.replace_private(table, "k").collect()}
+    assert all(new[i].startswith(runs[i][:200_000]) for i in range(4))
+    assert all(t.endswith("@example.net.") and "ann@" not in t for t in new.values())
+    dots = spark.createDataFrame([(1, "see ..ann@site.example, x.ann@site.example")], table.schema)
+    assert re.fullmatch(r"see \.\.user\.\w+@example\.net, user\.\w+@example\.net", pii.replace_private(dots, "k").first().text)

@@ -134,3 +134,11 @@ def test_texts_share_one_unit_of_probability():
     table, nothing = context_table(["the cat", "a dog"]), context_table([])
     costs = np.array([language_model.text_bits([chr(b)], table, nothing)[0] for b in range(1, 128)])
     assert np.exp2(-costs).sum() < 1
+
+
+def test_quality_selection_keeps_all_columns(labelled):
+    docs, labels, _ = labelled
+    named = docs.withColumns({"selected": F.lit("a"), "draw": F.lit("b"), "log_weight": F.lit("c"), "with.dot": F.lit(1)})
+    kept = quality.keep_good(named, labels)
+    assert kept.dtypes == named.dtypes
+    assert kept.select("selected", "draw", "log_weight", "`with.dot`").distinct().collect() == [("a", "b", "c", 1)]
