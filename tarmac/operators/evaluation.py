@@ -171,7 +171,7 @@ def roc_curve(df: DataFrame, groups=SCORE_GROUPS, label: str = LABEL, score: str
     df, groups, tmp = _keyed(df, groups)
     counts = score_counts(df, groups, label, score)
     cum = cumulative_by_score(counts, groups, score)
-    totals = class_totals(counts, groups).filter((F.col("positives") > 0) & (F.col("negatives") > 0))
+    totals = class_totals(cum, groups).filter((F.col("positives") > 0) & (F.col("negatives") > 0))
     points = _with_totals(cum, totals, groups).select(
         *groups,
         F.col(score).cast("double").alias("threshold"),
@@ -189,7 +189,7 @@ def pr_curve(df: DataFrame, groups=SCORE_GROUPS, label: str = LABEL, score: str
     df, groups, tmp = _keyed(df, groups)
     counts = score_counts(df, groups, label, score)
     cum = cumulative_by_score(counts, groups, score)
-    totals = class_totals(counts, groups).filter(F.col("positives") > 0)
+    totals = class_totals(cum, groups).filter(F.col("positives") > 0)
     points = _with_totals(cum, totals, groups).select(
         *groups,
         F.col(score).cast("double").alias("threshold"),
@@ -213,7 +213,7 @@ def auc_binned(df: DataFrame, groups=SCORE_GROUPS, label: str = LABEL, score: st
     df, groups, tmp = _keyed(df, groups)
     counts = score_counts(df, groups, label, score)
     cum = cumulative_by_score(counts, groups, score)
-    totals = class_totals(counts, groups)
+    totals = class_totals(cum, groups)
     both = _with_totals(cum, totals, groups).filter((F.col("positives") > 0) & (F.col("negatives") > 0))
     share = (F.col("cum_pos") + F.col("cum_neg")) / (F.col("positives") + F.col("negatives"))
     binned = both.withColumn("_bin", F.ceil(share * bins)).groupBy(*groups, "_bin").agg(

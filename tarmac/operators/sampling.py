@@ -9,7 +9,7 @@ has its own prefix so draws are independent of one another.
 
 * Sampling and splitting draw by ``FLIGHT_ID``: all rows of one flight go
   the same way and no flight lands on both sides of a split.
-* Rebalancing draws each row independently: the key is the flight, a hash
+* Rebalancing draws each row of a sampled class independently: the key is the flight, a hash
   of the row's content and its copy number among identical rows, so
   identical copies get different draws while the result stays
   deterministic. Copies are counted with an aggregation, never gathered
@@ -129,10 +129,15 @@ def _row_draw(df: DataFrame, purpose: str, seed: int, key: str) -> DataFrame:
 
 def _rebalance(df: DataFrame, p_delayed: float, p_on_time: float, seed: int, label: str,
                key: str) -> DataFrame:
-    cols = df.columns
-    drawn = _row_draw(df, "balance", seed, key)
-    keep = F.when(F.col(label) == 1, F.col("_u") < F.lit(p_delayed)).otherwise(F.col("_u") < F.lit(p_on_time))
-    return drawn.filter(keep).select(*cols)
+    """Rows of each class kept with its probability; a class that is kept whole is passed on as it is."""
+    delayed = F.col(label).eqNullSafe(1)
+    parts = []
+    for side, probability in ((delayed, p_delayed), (~delayed, p_on_time)):
+        rows = df.filter(side)
+        if probability < 1:
+            rows = _row_draw(rows, "balance", seed, key).filter(F.col("_u") < F.lit(probability)).select(*df.columns)
+        parts.append(rows)
+    return combine(*parts)
 
 
 def _require_both(delayed: int, on_time: int, need_on_time: bool = True) -> None:

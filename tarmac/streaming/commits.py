@@ -7,17 +7,19 @@ replays a batch after a failure, a batch already committed is skipped and
 an uncommitted attempt is simply ignored, so no row is lost or applied twice
 and nothing has to be removed.
 
-Compaction writes the resolved rows of every batch up to some id ``n`` as a
-snapshot (``snapshots/upto=<n>/attempt=<id>``, committed in ``_snapshots``).
-Readers then read the newest snapshot plus the batches after it, so the
-read cost stays proportional to the table, not to its history.
+Compaction keeps the resolved rows as a snapshot, split into buckets by a hash of
+the table's keys (``snapshots/upto=<n>/attempt=<id>/bucket=<b>``, committed in
+``_snapshots``). Only buckets with rows in the batches since the last compaction are
+written anew; the others keep their files, so a day's deliveries don't cost a rewrite
+of the whole table. Readers take the newest files of each bucket plus the batches
+after the last compaction.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import fits_broadcast
@@ -27,6 +29,8 @@ COMMITS = "_commits"
 DATA = "data"
 SNAPSHOTS = "snapshots"
 SNAPSHOT_LOG = "_snapshots"
+#: Buckets of a snapshot. A table keeps the number it was first compacted with.
+BUCKETS = 32
 
 
 def committed_batches(spark: SparkSession, table: str) -> DataFrame | None:
@@ -54,63 +58,79 @@ def commit_batch(df: DataFrame, batch_id: int, table: str) -> None:
      .write.mode("append").parquet(f"{table}/{COMMITS}"))
 
 
-def latest_snapshot(spark: SparkSession, table: str):
-    """(upto, attempt) of the newest committed snapshot, or None."""
+def snapshot_parts(spark: SparkSession, table: str) -> list:
+    """The newest (bucket, buckets, upto, attempt) of each bucket that has one."""
     log = read_if_written(spark, f"{table}/{SNAPSHOT_LOG}")
     if log is None:
-        return None
-    row = log.orderBy(F.col("upto").desc(), F.col("attempt").asc()).select("upto", "attempt").first()
-    return None if row is None else (int(row["upto"]), row["attempt"])
+        return []
+    newest = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("upto"), "attempt"))
+    return log.withColumn("place", newest).where("place = 1").select("bucket", "buckets", "upto", "attempt").collect()
 
 
-def read_committed(spark: SparkSession, table: str, schema: str | None = None,
-                   upto: int | None = None) -> DataFrame:
-    """Rows of the newest snapshot and of every committed batch after it, with their ``batch_id``.
+def _snapshot_rows(spark: SparkSession, table: str, parts: list) -> DataFrame:
+    """Snapshot rows of these buckets, with the last compaction's end as their batch id."""
+    paths = [f"{table}/{SNAPSHOTS}/upto={p['upto']}/attempt={p['attempt']}/bucket={p['bucket']}" for p in parts]
+    return spark.read.parquet(*paths)
 
-    Snapshot rows carry the snapshot's ``upto`` as their batch id. With
-    ``upto``, batches after that id are left out.
-    """
+
+def _batches_after(spark: SparkSession, table: str, last: int) -> DataFrame | None:
+    """Rows of the committed batches after ``last``, or None if nothing was ever committed."""
     commits = committed_batches(spark, table)
     data = read_if_written(spark, f"{table}/{DATA}") if commits is not None else None
     if data is None:
-        if schema is None:
-            raise ValueError(f"no committed batches under {table}")
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    snap = latest_snapshot(spark, table)
-    if upto is not None and snap is not None and snap[0] > upto:
-        snap = None
-    if snap is not None:
-        commits = commits.filter(F.col("batch_id") > snap[0])
-    if upto is not None:
-        commits = commits.filter(F.col("batch_id") <= upto)
+        return None
+    commits = commits.filter(F.col("batch_id") > last)
     if fits_broadcast(commits, 100_000):
         commits = F.broadcast(commits)
     data = data.withColumn("batch_id", F.col("batch_id").cast("bigint"))
-    rows = data.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
-    if snap is None:
+    return data.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def read_committed(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """Rows of the newest snapshot and of every committed batch after it, with their ``batch_id``.
+
+    Snapshot rows carry the id of the last batch that was compacted.
+    """
+    parts = snapshot_parts(spark, table)
+    last = max((p["upto"] for p in parts), default=-1)
+    rows = _batches_after(spark, table, last)
+    if rows is None:
+        if schema is None:
+            raise ValueError(f"no committed batches under {table}")
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    if not parts:
         return rows
-    base = spark.read.parquet(f"{table}/{SNAPSHOTS}/upto={snap[0]}/attempt={snap[1]}")
-    return base.withColumn("batch_id", F.lit(snap[0]).cast("bigint")).unionByName(rows)
+    return _snapshot_rows(spark, table, parts).withColumn("batch_id", F.lit(last).cast("bigint")).unionByName(rows)
 
 
-def compact(spark: SparkSession, table: str, resolve) -> int | None:
-    """Write the resolved rows of all committed batches as a snapshot; returns its ``upto``.
+def compact(spark: SparkSession, table: str, resolve, keys, buckets: int = BUCKETS) -> int | None:
+    """Bring the snapshot up to the last committed batch; returns that batch's id.
 
-    ``resolve`` turns the committed rows (with ``batch_id``) into the current
-    table rows. The snapshot is only used once its log record is written, so
-    a compaction stopped midway changes nothing.
+    ``resolve`` turns the rows of some ``keys`` (with ``batch_id``) into their current table
+    rows. New files only count once they are in the log, so a compaction stopped midway
+    changes nothing.
     """
     commits = committed_batches(spark, table)
     if commits is None:
         return None
     upto = commits.agg(F.max("batch_id")).first()[0]
-    snap = latest_snapshot(spark, table)
-    if snap is not None and snap[0] >= upto:
-        return snap[0]
-    current = resolve(read_committed(spark, table, upto=upto))
+    parts = snapshot_parts(spark, table)
+    last = max((p["upto"] for p in parts), default=-1)
+    if last >= upto:
+        return last
+    buckets = parts[0]["buckets"] if parts else buckets
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+    rows = _batches_after(spark, table, last).filter(F.col("batch_id") <= upto)
+    changed = {r[0] for r in rows.select(bucket).distinct().collect()}  # bucket numbers
+    if not changed:
+        return last
+    old = [p for p in parts if p["bucket"] in changed]
+    if old:
+        rows = _snapshot_rows(spark, table, old).withColumn("batch_id", F.lit(last).cast("bigint")).unionByName(rows)
     attempt = f"a{uuid.uuid4().hex}"
-    current.drop("batch_id").write.parquet(f"{table}/{SNAPSHOTS}/upto={upto}/attempt={attempt}")
-    (spark.createDataFrame([(int(upto), attempt)], "upto bigint, attempt string")
-     .withColumn("committed_at", F.current_timestamp())
-     .write.mode("append").parquet(f"{table}/{SNAPSHOT_LOG}"))
+    resolve(rows).drop("batch_id").withColumn("bucket", bucket).repartition("bucket") \
+        .write.partitionBy("bucket").parquet(f"{table}/{SNAPSHOTS}/upto={upto}/attempt={attempt}")
+    log = spark.createDataFrame([(b, buckets, int(upto), attempt) for b in sorted(changed)],
+                                "bucket int, buckets int, upto bigint, attempt string")
+    log.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{table}/{SNAPSHOT_LOG}")
     return int(upto)

@@ -87,7 +87,7 @@ def start_latest_flights(stream: DataFrame, table: str, checkpoint: str,
         latest = records.latest_flight_records(batch.select(*LATEST_COLUMNS))
         commits.commit_batch(latest, batch_id, table)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            commits.compact(batch.sparkSession, table, _resolve_latest)
+            compact_latest_flights(batch.sparkSession, table)
 
     return _start(stream, sink, checkpoint, available_now)
 
@@ -102,8 +102,8 @@ def read_latest_flights(spark: SparkSession, table: str) -> DataFrame:
 
 
 def compact_latest_flights(spark: SparkSession, table: str) -> int | None:
-    """Snapshot the latest-flight table so later reads skip the batches it covers."""
-    return commits.compact(spark, table, _resolve_latest)
+    """Bring the latest-flight snapshot up to date, rewriting only buckets with new deliveries."""
+    return commits.compact(spark, table, _resolve_latest, ["FLIGHT_ID"])
 
 
 # ---------------------------------------------------------------- running delay counts
@@ -132,7 +132,7 @@ def _read_running(spark: SparkSession, table: str, keys, schema: str) -> DataFra
 
 def compact_running(spark: SparkSession, table: str, keys) -> int | None:
     """Snapshot running totals (latest row per key) so later reads skip the batches it covers."""
-    return commits.compact(spark, table, lambda rows: records.latest_by(rows, keys, "batch_id"))
+    return commits.compact(spark, table, lambda rows: records.latest_by(rows, keys, "batch_id"), keys)
 
 
 def start_airline_delay(stream: DataFrame, table: str, checkpoint: str,

@@ -47,7 +47,7 @@ def test_automatic_compaction(spark, sf001, tmp_path):
     q = S.start_latest_flights(S.flight_stream(spark, folder + "/*/*.parquet", 1), table, ckpt,
                                available_now=True, compact_every=2)
     q.awaitTermination()
-    assert commits.latest_snapshot(spark, table) is not None
+    assert commits.snapshot_parts(spark, table)
     expected = records.latest_flight_records(flights).select(*S.LATEST_COLUMNS)
     assert rows_of(S.read_latest_flights(spark, table).collect()) == rows_of(expected.collect())
 
@@ -96,3 +96,24 @@ def test_reading_before_any_batch(spark, tmp_path):
     assert S.read_latest_flights(spark, table).columns == list(S.LATEST_COLUMNS)
     assert S.read_airline_delay(spark, table).columns == ["AIRLINE", "Total_Flights", "Delay_Rate"]
     assert S.read_daily_origin_delay(spark, table).count() == 0
+
+
+def test_compaction_rewrites_only_changed_buckets(spark, tmp_path):
+    table = str(tmp_path / "buckets")
+    rows = spark.range(200).selectExpr("id", "0 as version")
+    commits.commit_batch(rows, 0, table)
+
+    def resolve(rows):
+        return records.latest_by(rows, "id", "version")
+
+    assert commits.compact(spark, table, resolve, ["id"], buckets=8) == 0
+    before = {p["bucket"]: p["attempt"] for p in commits.snapshot_parts(spark, table)}
+    assert len(before) == 8
+    commits.commit_batch(spark.createDataFrame([(7, 1), (7, 2)], "id bigint, version int"), 1, table)
+    assert commits.compact(spark, table, resolve, ["id"], buckets=99) == 1
+    after = {p["bucket"]: p["attempt"] for p in commits.snapshot_parts(spark, table)}
+    assert sum(before[b] != after[b] for b in before) == 1
+    current = {r.id: r.version for r in resolve(commits.read_committed(spark, table)).collect()}
+    assert current == {i: 2 if i == 7 else 0 for i in range(200)}
+    commits.commit_batch(rows.limit(0), 2, table)
+    assert commits.compact(spark, table, resolve, ["id"]) == 1
