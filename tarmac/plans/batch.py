@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import (calibration, cleaning, connections, evaluation, operations, outcomes, prior_delays, records,
-                              reports, sampling)
+from tarmac.operators import (calibration, cleaning, connections, evaluation, monitoring, operations, outcomes, prior_delays,
+                              records, reports, sampling)
 from tarmac.sources import delivery_files, tables
 
 
@@ -314,3 +314,13 @@ def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_revised_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored scores judged by what later deliveries and corrections say of the flights."""
     return outcomes.rescore_revised_outcomes(_scores(spark, data_dir), apply_flight_corrections(spark, data_dir))
+
+
+def model_auc_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC gaps between stored models, with confidence intervals."""
+    return monitoring.auc_gaps(_scores(spark, data_dir))
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly drift of the model inputs away from the first year."""
+    return monitoring.input_drift(_strict(spark, data_dir))

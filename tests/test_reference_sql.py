@@ -7,8 +7,8 @@ import os
 import pytest
 
 from conftest import rows_of
-from tarmac.operators import (cleaning, connections, delay_mart, evaluation, features, operations, outcomes, prior_delays,
-                              records, reports, sampling)
+from tarmac.operators import (cleaning, connections, delay_mart, evaluation, features, monitoring, operations, outcomes,
+                              prior_delays, records, reports, sampling)
 from tarmac.plans import batch, jobs, modeling, stores, streams
 from tarmac.streaming import flight_streams
 
@@ -69,6 +69,7 @@ CASES = {
     "missed_connections": (batch.missed_connections, connections.MISSED_CONNECTIONS_SQL),
     "aircraft_rotation_delay": (batch.aircraft_rotation_delay, connections.ROTATION_DELAYS_SQL),
     "rescore_revised_outcomes": (batch.rescore_revised_outcomes, outcomes.RESCORE_SQL),
+    "model_input_drift": (batch.model_input_drift, monitoring.INPUT_DRIFT_SQL),
     "exploratory_reports": (jobs.exploratory_reports, jobs.EXPLORATORY_REPORTS_SQL),
     "stream_delay_rate_by_airline": (streams.stream_delay_rate_by_airline, flight_streams.AIRLINE_DELAY_SQL),
     "stream_daily_origin_delay": (streams.stream_daily_origin_delay, flight_streams.DAILY_ORIGIN_DELAY_SQL),
