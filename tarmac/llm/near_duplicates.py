@@ -32,13 +32,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import smallest_reachable
-from tarmac.llm.storage import saved
+from tarmac.llm.storage import saved, scratch
 from tarmac.llm.words import SPACED, WordBatch, mix, slices
+from tarmac.operators.joins import join_small
 
 #: Sizes of one band differ by less than this factor; each band has its own number of fragments.
 BAND_RATIO = 1.5
 #: Fragments in which the overlap of a pair is counted.
 COUNTED_FRAGMENTS = 8
+#: Ids that are broadcast at most, to pick rows with long lists; beyond that the rows are shuffled.
+MOST_IDS = 1_000_000
 #: 64-bit words of the parity sketch.
 SKETCH_WORDS = 8
 
@@ -200,7 +203,7 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
     classes = saved(classes.where("rep is not null"), "classes")
     reps = classes.select(F.col("rep").alias("id"), "size", "sketch")
 
-    rows = sets.join(reps.select("id"), "id", "left_semi").select("id", F.explode("keys").alias("key"))
+    rows = join_small(sets.select("id", "keys"), reps.select("id"), "id", "left_semi", MOST_IDS).select("id", F.explode("keys").alias("key"))
     same_key = Window.partitionBy("key")
     met = rows.withColumn("centre", F.min("id").over(same_key)).withColumn("last", F.max("id").over(same_key))
     met = saved(met.where("centre < last").drop("last"), "met").join(reps, "id")
@@ -238,10 +241,12 @@ def drop_near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_co
     """
     key = "row" + "_" * max(map(len, docs.columns))  # longer than the name of any column
     rows = saved(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
-    ids = rows.select(F.col(key).alias("doc_id"), F.col(id_column).alias("id"))
-    groups = near_duplicates(rows, like, key).join(ids, "doc_id").select(
-        "component_id", F.struct(F.col("id").isNull().alias("last"), "id", F.col("doc_id").alias("row")).alias("member"))
-    groups = saved(groups, "groups")
-    kept = groups.groupBy("component_id").agg(F.min("member").alias("kept"), F.count("*").alias("n")).where("n > 1")
-    extra = groups.join(kept, "component_id").where("member.row <> kept.row").select(F.col("member.row").alias(key))
-    return rows.join(extra, key, "left_anti").select(docs.columns)
+    ids = rows.select(F.col(key).alias("doc_id"), F.col(f"`{id_column}`").alias("id"))
+    with scratch(docs.sparkSession):
+        groups = near_duplicates(rows, like, key).join(ids, "doc_id").select(
+            "component_id", F.struct(F.col("id").isNull().alias("last"), "id", F.col("doc_id").alias("row")).alias("member"))
+        groups = saved(groups, "groups")
+        kept = groups.groupBy("component_id").agg(F.min("member").alias("kept"), F.count("*").alias("n")).where("n > 1")
+        extra = groups.join(kept, "component_id").where("member.row <> kept.row").select(F.col("member.row").alias(key))
+        extra = saved(extra, "copies", lasting=True)
+    return join_small(rows, extra, key, "left_anti", MOST_IDS).select(*(F.col(f"`{c}`") for c in docs.columns))

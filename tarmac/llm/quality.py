@@ -155,13 +155,15 @@ def select_documents(docs: DataFrame, labels: DataFrame, keep: int | None = None
     ratios = log_ratios(good if good.any() else raw, raw)
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**52)) + 0.5) / 2**52
     scored = importance(docs, ratios).withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform)))
-    scored = saved(scored if with_text else scored.drop("text"), "weights")
+    weights = saved(scored.drop("text"), "weights")
+    if not with_text:
+        scored = weights  # else texts are weighed again at the end, which costs less than another copy of them
     if keep is None:
         cut = cut_weight(importance(sample, ratios).select("quality", "log_weight").toPandas())
-        keep = scored.where(F.col("log_weight") > cut).count()
+        keep = weights.where(F.col("log_weight") > cut).count()
     if keep == 0:
         return scored.withColumn("selected", F.lit(False))
-    return scored.withColumn("selected", F.col("draw") >= kth_largest(scored.select(F.col("draw").alias("value")), keep))
+    return scored.withColumn("selected", F.col("draw") >= kth_largest(weights.select(F.col("draw").alias("value")), keep))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,13 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.sources.workspace import run_folder
 
+#: Folders that ``saved`` made within the innermost ``scratch`` block.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+def saved(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
+    """Write ``df`` once and read it back, so later steps survive lost executors and never redo it.
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and read it back, so later steps survive lost executors and never redo it."""
+    A table saved in a ``scratch`` block goes with it, unless it is ``lasting``.
+    """
     path = run_folder(df.sparkSession, name)
+    passing = _passing.get()
+    if passing is not None and not lasting:
+        passing.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession):
+    """Removes the tables that were saved in the block when it ends; nothing may read them after that."""
+    paths: list[str] = []
+    outer = _passing.set(paths)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for path in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
