@@ -148,19 +148,22 @@ def _keyed(df: DataFrame, groups):
 def roc_auc_exact(df: DataFrame, groups=SCORE_GROUPS, label: str = LABEL, score: str = SCORE) -> DataFrame:
     """Exact ROC AUC per group, ties counted half: sum(neg * (cum_pos - pos / 2)) / (P * N)."""
     df, groups, tmp = _keyed(df, groups)
-    counts = score_counts(df, groups, label, score)
+    return _drop(auc_of_counts(score_counts(df, groups, label, score), groups, score), tmp)
+
+
+def auc_of_counts(counts: DataFrame, groups, score: str = SCORE) -> DataFrame:
+    """The exact AUC from ``pos`` and ``neg``, the rows of each class per group and distinct score."""
     cum = cumulative_by_score(counts, groups, score)
     area = cum.groupBy(*groups).agg(
         F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("_area"),
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
     )
-    out = area.select(
+    return area.select(
         *groups, "positives", "negatives",
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("_area") / (F.col("positives") * F.col("negatives"))).cast("double").alias("auc"),
     )
-    return _drop(out, tmp)
 
 
 def roc_curve(df: DataFrame, groups=SCORE_GROUPS, label: str = LABEL, score: str = SCORE) -> DataFrame:

@@ -94,7 +94,7 @@ def class_counts(df: DataFrame, label: str = LABEL) -> tuple[int, int]:
 COPY_CHUNK = 100_000
 
 
-def _row_draw(df: DataFrame, purpose: str, seed: int, key: str) -> DataFrame:
+def row_draw(df: DataFrame, purpose: str, seed: int, key: str) -> DataFrame:
     """Adds ``_u``, an independent draw per row, even for identical copies.
 
     Identical rows are first counted (a hash aggregation, folded map-side, so
@@ -135,7 +135,7 @@ def _rebalance(df: DataFrame, p_delayed: float, p_on_time: float, seed: int, lab
     for side, probability in ((delayed, p_delayed), (~delayed, p_on_time)):
         rows = df.filter(side)
         if probability < 1:
-            rows = _row_draw(rows, "balance", seed, key).filter(F.col("_u") < F.lit(probability)).select(*df.columns)
+            rows = row_draw(rows, "balance", seed, key).filter(F.col("_u") < F.lit(probability)).select(*df.columns)
         parts.append(rows)
     return combine(*parts)
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import cleaning, evaluation, features, models, reports, sampling, tuning
+from tarmac.operators import cleaning, evaluation, features, importance, models, reports, sampling, tuning
 from tarmac.sources import tables
 from tarmac.sources.workspace import checkpoint_root
 
@@ -128,6 +128,14 @@ def score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def explain_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The AUC that the indexed GBT loses on test flights when one of its inputs is scrambled."""
+    train, test = _split(spark, data_dir)
+    stages, bins = indexed_stages(train)
+    model = models.fit(stages, models.gbt(20, 5, max_bins=bins), train)
+    return importance.scrambled_auc(model, test, features.CATEGORIES + features.NUMS_B)
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest, GBT and linear SVM on the same split and features."""
     train, test = _split(spark, data_dir)

@@ -118,7 +118,7 @@ def test_heavily_repeated_row_is_chunked(spark, monkeypatch):
     monkeypatch.setattr(S, "COPY_CHUNK", 7)
     rows = [(1, 0)] * 100 + [(2, 1)] * 30 + [(3, 0)] * 3
     df = spark.createDataFrame(rows, "FLIGHT_ID bigint, Is_Delayed int")
-    drawn = S._row_draw(df, "balance", 42, "FLIGHT_ID")
+    drawn = S.row_draw(df, "balance", 42, "FLIGHT_ID")
     assert drawn.count() == len(rows)
     assert drawn.select("_u").distinct().count() == len(rows)
     out = S.downsample(df)
