@@ -197,16 +197,19 @@ def _within(different: str, size_a: str, size_b: str, like: Similarity) -> str:
 
 def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column: str = "doc_id") -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-    sets = saved(_signatures(docs, id_column, like), "signatures")
-    classes = sets.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("id").alias("rep"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
-    classes = saved(classes.where("rep is not null"), "classes")
-    reps = classes.select(F.col("rep").alias("id"), "size", "sketch")
-
-    rows = join_small(sets.select("id", "keys"), reps.select("id"), "id", "left_semi", MOST_IDS).select("id", F.explode("keys").alias("key"))
-    same_key = Window.partitionBy("key")
-    met = rows.withColumn("centre", F.min("id").over(same_key)).withColumn("last", F.max("id").over(same_key))
-    met = saved(met.where("centre < last").drop("last"), "met").join(reps, "id")
+    with scratch(docs.sparkSession):  # the segment keys take as much room as the texts
+        signatures = saved(_signatures(docs, id_column, like), "signatures")
+        sets = saved(signatures.select("id", "n_shingles", "digest"), "sets", lasting=True)
+        classes = signatures.where("n_shingles > 0").groupBy("digest").agg(
+            F.min("id").alias("rep"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+        classes = saved(classes.where("rep is not null"), "classes", lasting=True)
+        reps = classes.select(F.col("rep").alias("id"), "size", "sketch")
+
+        rows = join_small(signatures.select("id", "keys"), reps.select("id"), "id", "left_semi", MOST_IDS) \
+            .select("id", F.explode("keys").alias("key"))
+        same_key = Window.partitionBy("key")
+        met = rows.withColumn("centre", F.min("id").over(same_key)).withColumn("last", F.max("id").over(same_key))
+        met = saved(met.where("centre < last").drop("last"), "met", lasting=True).join(reps, "id")
 
     part = like.least
     close = (f"least(size, size_b) * {part.denominator} >= greatest(size, size_b) * {part.numerator} and "
@@ -230,7 +233,7 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
 
     groups = smallest_reachable(links).select(F.col("id").alias("rep"), "component")
     groups = classes.select("digest", "rep").join(groups, "rep", "left")
-    return sets.select("id", "n_shingles", "digest").join(groups, "digest", "left").select(
+    return sets.join(groups, "digest", "left").select(
         F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "rep", "id").alias("component_id"))
 
 

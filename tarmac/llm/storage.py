@@ -9,28 +9,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.sources.workspace import run_folder
 
-#: Folders that ``saved`` made within the innermost ``scratch`` block.
-_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+#: Per open ``scratch`` block, the innermost last: the folders that ``saved`` made in it.
+_passing: ContextVar[tuple[list[str], ...]] = ContextVar("passing", default=())
+#: Session setting that removes a query's shuffle files as soon as it has ended.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def saved(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` once and read it back, so later steps survive lost executors and never redo it.
 
-    A table saved in a ``scratch`` block goes with it, unless it is ``lasting``.
+    A table saved in a ``scratch`` block goes with it; a ``lasting`` one stays until the
+    block around that one ends, if there is any. The shuffle files of the write go at once,
+    since nothing reads them again.
     """
-    path = run_folder(df.sparkSession, name)
-    passing = _passing.get()
-    if passing is not None and not lasting:
-        passing.append(path)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    blocks = _passing.get()[:-1] if lasting else _passing.get()
+    if blocks:
+        blocks[-1].append(path)
+    before = spark.conf.get(CLEAN_SHUFFLES, None)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEAN_SHUFFLES)
+        else:
+            spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def scratch(spark: SparkSession):
     """Removes the tables that were saved in the block when it ends; nothing may read them after that."""
     paths: list[str] = []
-    outer = _passing.set(paths)
+    outer = _passing.set((*_passing.get(), paths))
     try:
         yield
     finally:
