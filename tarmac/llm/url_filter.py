@@ -2,7 +2,7 @@
 
 Every host has a tree of path segments. Where a place in a tree has many different
 segments, they are generalised into a wildcard, which leaves a few templates per host.
-Rules give some urls a label. Branches of one host with the same shape are merged
+Rules and judged examples give some urls a label. Branches of one host with the same shape are merged
 where both have labels and these don't differ significantly. A template is rejected if
 the smoothed share of blocked urls in its branch is above a limit; the smoothing leans
 on the host's domain, and that on all labelled urls. Labels say nothing about templates
@@ -76,8 +76,13 @@ def _purity(blocked, labelled, prior):
     return (blocked + PRIOR_WEIGHT * prior) / (labelled + PRIOR_WEIGHT)
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], most_blocked: float = 0.5) -> DataFrame:
-    """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``blocked_share``."""
+def judge_urls(pages: DataFrame, rules: list[Rule], most_blocked: float = 0.5,
+               labelled: DataFrame | None = None) -> DataFrame:
+    """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``blocked_share``.
+
+    ``labelled`` holds judged examples, with ``url`` and ``verdict`` (allow or block). They
+    count as evidence about their templates, as urls with a rule do.
+    """
     host, path = split_url(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule = verdict = F.lit(None).cast("string")
@@ -86,9 +91,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], most_blocked: float = 0.5) -
         verdict = F.when(_rule_fits(each), each.verdict).otherwise(verdict)
     urls = urls.withColumn("rule", rule).withColumn("by_rule", verdict)
 
-    labels = urls.groupBy("host", "path").agg(
-        F.count("by_rule").alias("labelled"), F.count(F.when(F.col("by_rule") == "block", 1)).alias("blocked"))
-    known = templates(urls).join(labels, ["host", "path"])
+    evidence = urls.select("host", "path", F.col("by_rule").alias("label"))
+    if labelled is not None:
+        evidence = evidence.union(labelled.select(host, path, "verdict"))
+    labels = evidence.groupBy("host", "path").agg(
+        F.count("label").alias("labelled"), F.count(F.when(F.col("label") == "block", 1)).alias("blocked"))
+    known = templates(evidence).join(labels, ["host", "path"])
     shape = F.concat_ws("/", F.slice("template", 2, DEPTH))
     known = known.withColumn("branch", F.coalesce(F.get("template", F.lit(0)), F.lit(""))).withColumn("shape", shape) \
         .withColumn("domain", F.substring_index("host", ".", -2))

@@ -69,6 +69,16 @@ def test_templates_without_labels_are_not_blamed_for_their_siblings(spark):
     assert rows == {("/new/*", "allow", 0.4)}
 
 
+def test_judged_examples_decide_where_no_rule_fits(spark):
+    urls = [f"http://www.shop.com/{part}/{i}" for part in ("cards", "spam") for i in range(60)]
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    examples = [(f"http://www.shop.com/{part}/{i}", verdict) for part, verdict in (("cards", "allow"), ("spam", "block"))
+                for i in range(1000, 1030)] + [("http://www.shop.com/spam/0", None), (None, "block")]
+    judged = judge_urls(pages, [], labelled=spark.createDataFrame(examples, "url string, verdict string")).collect()
+    assert len(judged) == len(urls)
+    assert {(r.template, r.rule, r.verdict) for r in judged} == {("/cards/*", None, "allow"), ("/spam/*", None, "block")}
+
+
 # All persons, numbers and secrets below are made up for the test.
 PRIVATE = {
     1: "Call +1 (017) 555-7713 or write to ann.lee@mail7.example.com, card 9807915762804490.",
