@@ -36,6 +36,9 @@ LATEST_COLUMNS = (
     "CANCELLED", "DIVERTED", "CRS_ELAPSED_TIME", "DISTANCE", "LOADED_AT",
 )
 
+#: Bytes of delivery files per micro-batch. Each batch costs seconds whatever its size, so small files go together.
+BATCH_BYTES = 1 << 30
+
 # Schemas of the stored tables, for reading them before any batch is committed.
 LATEST_SCHEMA = ", ".join(f"{c} {FLIGHT_TYPES[c]}" for c in LATEST_COLUMNS)
 AIRLINE_COUNTS_SCHEMA = "AIRLINE string, flights bigint, delayed bigint"
@@ -49,9 +52,11 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def flight_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def flight_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flight deliveries as a stream of Parquet files, with the stored schema declared up front.
 
+    A micro-batch takes about ``BATCH_BYTES`` of files, or ``max_files_per_trigger`` if given.
+
     ``path`` is a folder of delivery files, a glob pattern, or a single file
     (then its folder is watched for files of that name only).
     """
@@ -59,6 +64,8 @@ def flight_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if not any(ch in path for ch in "*?[") and not _is_directory(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder or ".")

@@ -41,6 +41,15 @@ def _run_with_restart(spark, folder, start, table, checkpoint, compact=None):
     q2.awaitTermination()
 
 
+def test_small_files_share_a_batch(spark, sf001, tmp_path):
+    flights, folder = _delivery_folder(spark, sf001, tmp_path)
+    table = str(tmp_path / "together")
+    S.start_airline_delay(S.flight_stream(spark, folder + "/*/*.parquet"), table, str(tmp_path / "ckpt")).awaitTermination()
+    assert commits.committed_batches(spark, table).count() == 1
+    expected = reports.delay_by_airline(cleaning.clean_strict(flights))
+    assert rows_of(S.read_airline_delay(spark, table).collect()) == rows_of(expected.collect())
+
+
 def test_automatic_compaction(spark, sf001, tmp_path):
     flights, folder = _delivery_folder(spark, sf001, tmp_path)
     table, ckpt = str(tmp_path / "auto"), str(tmp_path / "ckpt-auto")
