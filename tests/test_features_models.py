@@ -93,6 +93,11 @@ def test_scoring_counts_dropped_flights(spark, sf0001):
     assert scored.count() + dropped == batch.clean_flights_strict(spark, sf0001).count()
 
 
+def test_no_training_partition_grows_with_the_rows():
+    assert [models.training_partitions(n) for n in (0, 4_999, 80_000, 320_000, 3_200_000)] == [1, 1, 16, 64, 64]
+    assert all(n / models.training_partitions(n) < 51_000 for n in (10**7, 6 * 10**7, 10**9))
+
+
 def test_linear_svc_margin(spark, split001):
     train, test = split001
     scored = models.train_and_score(train, test, features.feature_pipeline(), models.linear_svc(10))
