@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import FMClassifier, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
-from tarmac.operators import models
+from tarmac.operators import boosted_trees, equal_rows, features, models
 
 
 def _rows(spark, rows: int, slots: int):
@@ -42,3 +44,26 @@ def test_cost_follows_the_entries_and_not_the_slots(spark):
     df = _rows(spark, 4000, 1 << 20).cache()  # dense bins of these rows would take 16 GB
     found = _probabilities(models.gbt(2, 2).fit(df), df)
     assert len(found) == 4000 and found.std() > 0.01
+
+
+def _serialized(df) -> int:
+    """Bytes of the plan that aggregating and sorting tasks carry with them."""
+    out = df.sparkSession._jvm.java.io.ByteArrayOutputStream()
+    df.sparkSession._jvm.java.io.ObjectOutputStream(out).writeObject(df._jdf.queryExecution().sparkPlan())
+    return out.size()
+
+
+def test_grouping_tasks_do_not_carry_the_categories(spark, monkeypatch):
+    df = spark.range(3000).select("id", (F.col("id") % 2).alias("Is_Delayed"), F.lpad(F.col("id").cast("string"), 200, "x").alias("ORIGIN"))
+    coded = Pipeline(stages=features.feature_pipeline(["ORIGIN"], ["id"])).fit(df).transform(df)
+    sizes, cached = [], equal_rows.materialized
+
+    def watched(table):
+        sizes.append(_serialized(table))
+        return cached(table)
+
+    monkeypatch.setattr(equal_rows, "materialized", watched)
+    bins = boosted_trees.find_bins(coded, "features", 32)
+    rows = equal_rows.equal_rows(coded, "features", "Is_Delayed", np.int32, bins.cells)
+    assert sum(r.counts.sum() for r in rows.collect()) == 3000
+    assert max(sizes) > 600_000 and sizes[-1] < 100_000
