@@ -67,3 +67,21 @@ def test_grouping_tasks_do_not_carry_the_categories(spark, monkeypatch):
     rows = equal_rows.equal_rows(coded, "features", "Is_Delayed", np.int32, bins.cells)
     assert sum(r.counts.sum() for r in rows.collect()) == 3000
     assert max(sizes) > 600_000 and sizes[-1] < 100_000
+
+
+def test_sums_of_a_node_name_only_the_cells_that_occur():
+    draw = np.random.default_rng(4)
+    dense = np.zeros((2, 1000))
+    parts = []
+    for size in (3, 40, 90, 600, 5):
+        cells = np.sort(draw.choice(1000, size, replace=False))
+        sums = draw.integers(1, 9, (2, size)).astype(float)
+        dense[:, cells] += sums
+        parts.append((cells, sums))
+    few = boosted_trees.add_sums(*parts[:2], 1000)
+    assert len(few[0]) == few[1].shape[1] <= 43
+    for order in (parts, parts[::-1]):
+        total = order[0]
+        for part in order[1:]:
+            total = boosted_trees.add_sums(total, part, 1000)
+        assert (boosted_trees.all_cells(total, 1000) == dense).all()
