@@ -46,6 +46,25 @@ def test_cost_follows_the_entries_and_not_the_slots(spark):
     assert len(found) == 4000 and found.std() > 0.01
 
 
+def test_rows_that_exceed_the_memory_wait_on_disk(spark, monkeypatch):
+    levels, deal, grow = [], boosted_trees.equal_rows, boosted_trees.grow_tree
+
+    def dealt(*args):
+        rows = deal(*args)
+        levels.append(rows.getStorageLevel())
+        return rows
+
+    def grown(rows, *args):
+        levels.append(rows.getStorageLevel())
+        return grow(rows, *args)
+
+    monkeypatch.setattr(boosted_trees, "equal_rows", dealt)
+    monkeypatch.setattr(boosted_trees, "grow_tree", grown)
+    models.gbt(3, 2).fit(_rows(spark, 600, 13))
+    first, _, *others = levels  # the first tree's rows are the dealt ones, with nothing to keep yet
+    assert len(others) == 2 and all(level.useDisk for level in (first, *others))
+
+
 def _serialized(df) -> int:
     """Bytes of the plan that aggregating and sorting tasks carry with them."""
     out = df.sparkSession._jvm.java.io.ByteArrayOutputStream()
